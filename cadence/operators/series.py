@@ -159,11 +159,21 @@ def edge_correlations(
 
 
 def linear_slope(counts: str, steps: Sequence[int]) -> Column:
-    """Least-squares slope of the counts on their step values."""
-    mean_x = sum(steps) / len(steps)
-    sxx = sum((x - mean_x) ** 2 for x in steps)
-    terms = [F.lit((x - mean_x) / sxx) * F.col(counts)[i] for i, x in enumerate(steps)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    """Least-squares slope of the counts on their (integer) step values.
+
+    ``(n * sum(x*c) - sum(x) * sum(c)) / (n * sum(x^2) - sum(x)^2)``: the
+    numerator is an exact integer and the divisor an integer constant, so
+    the slope is one correctly rounded division.
+    """
+    n = len(steps)
+    sum_x = sum(steps)
+    den = n * sum(x * x for x in steps) - sum_x * sum_x
+    c = F.col(counts)
+    sxc = None
+    total = None
+    for i, x in enumerate(steps):
+        term = F.lit(x).cast("bigint") * c[i]
+        sxc = term if sxc is None else sxc + term
+        total = c[i] if total is None else total + c[i]
+    num = F.lit(n).cast("bigint") * sxc - F.lit(sum_x).cast("bigint") * total
+    return num.cast("double") / F.lit(float(den))

@@ -18,8 +18,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_SETTING, None
+    root = (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
     )
     if not root:
         raise RuntimeError(

@@ -159,13 +159,21 @@ def rejection_reason(date: Column | str = "date", beat: Column | str = "beat") -
     )
 
 
+def checked_latest(raw: DataFrame) -> DataFrame:
+    """Latest raw version per id with a ``reason`` column (null when it is valid)."""
+    return latest_versions(raw).withColumn("reason", rejection_reason())
+
+
+def split_checked(checked: DataFrame, raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    current = typed_incident(checked.where(F.col("reason").isNull()))
+    quarantine = checked.where(F.col("reason").isNotNull()).select(*raw_columns, "reason")
+    return current, quarantine
+
+
 def split_current(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Latest version per id, split into (typed current rows, quarantined raw rows).
 
     A latest version that fails validation is quarantined with a ``reason``;
     an older version of the same id never stands in for it.
     """
-    checked = latest_versions(raw).withColumn("reason", rejection_reason())
-    current = typed_incident(checked.where(F.col("reason").isNull()))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
-    return current, quarantine
+    return split_checked(checked_latest(raw), list(raw.columns))
