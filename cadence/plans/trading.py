@@ -17,6 +17,7 @@ from cadence.operators import folds as FD
 from cadence.operators.history import history_features
 from cadence.operators.metrics import ape
 from cadence.operators.models import fit_folds
+from cadence.operators.upsert import path_exists
 from cadence.session import fresh_path
 from cadence.sources.bars import bar_rejections, type_bars
 from cadence.sources.tables import FEATURE_COLUMNS, read_trade_bars
@@ -95,13 +96,20 @@ def naive_profit_mape_of(features: DataFrame) -> DataFrame:
     )
 
 
-def score_folds(features: DataFrame, out_dir: str, parallel: int = 4) -> None:
-    """Fit and score a forest per fold into ``out_dir``, skipping folds already scored."""
+def score_folds(features: DataFrame, out_dir: str, parallel: int = 8) -> None:
+    """Fit and score a forest per fold into ``out_dir``, skipping folds already scored.
+
+    The feature rows are tagged with their folds once and written
+    partitioned by ``fold_start``; each fold's fit then reads only its own
+    partition instead of recomputing the features from the raw bars.
+    """
     spark = features.sparkSession
+    tagged_path = os.path.join(out_dir, "tagged")
+    if not path_exists(spark, os.path.join(tagged_path, "_SUCCESS")):
+        tagged_rows(features).write.mode("overwrite").partitionBy("fold_start").parquet(tagged_path)
+    tagged = spark.read.parquet(tagged_path)
     folds = [r.fold_start for r in fold_table(spark).collect()]
-    fit_folds(
-        tagged_rows(features), folds, MODEL_FEATURES, out_dir, ["trade_id", "bar_num"], "profit", parallel
-    )
+    fit_folds(tagged, folds, MODEL_FEATURES, out_dir, ["trade_id", "bar_num"], "profit", parallel)
 
 
 def fold_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
