@@ -23,7 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.sources.incidents import latest_versions, split_current
+from cadence.sources.incidents import checked_latest, latest_versions, split_checked
 from cadence.sources.tables import INCIDENT_REPORTS
 
 
@@ -59,14 +59,26 @@ class IncidentStore:
         return latest_versions(merged.select(*INCIDENT_REPORTS.fieldNames()))
 
     def publish(self) -> tuple[DataFrame, DataFrame]:
-        """Write ``current`` (typed, valid) and ``quarantine`` (with reason); return both read back."""
-        current, quarantine = split_current(self.state())
+        """Write the state, ``current`` (typed, valid) and ``quarantine``; return the last two.
+
+        The state (latest raw version of every id, valid or not, with its
+        rejection reason) is written once as ``latest``; the current table
+        and the quarantine are split from that file, not recomputed.
+        """
+        latest_path = os.path.join(self.root, "latest")
+        checked_latest(self.state()).write.mode("overwrite").parquet(latest_path)
+        checked = self.spark.read.parquet(latest_path)
+        current, quarantine = split_checked(checked, INCIDENT_REPORTS.fieldNames())
         cur_path = os.path.join(self.root, "current")
         q_path = os.path.join(self.root, "quarantine")
         current.write.mode("overwrite").parquet(cur_path)
         quarantine.write.mode("overwrite").parquet(q_path)
         return self.spark.read.parquet(cur_path), self.spark.read.parquet(q_path)
 
+    def latest(self) -> DataFrame:
+        """The published latest raw version of every id (valid or not)."""
+        return self.spark.read.parquet(os.path.join(self.root, "latest")).select(*INCIDENT_REPORTS.fieldNames())
+
 
 def delivery_batches(raw: DataFrame) -> list[tuple[str, DataFrame]]:
     """Split raw reports into delivery batches by the year of ``updated_on``.

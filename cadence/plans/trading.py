@@ -105,9 +105,11 @@ def score_folds(features: DataFrame, out_dir: str, parallel: int = 8) -> None:
     """
     spark = features.sparkSession
     tagged_path = os.path.join(out_dir, "tagged")
+    rows = tagged_rows(features)
     if not path_exists(spark, os.path.join(tagged_path, "_SUCCESS")):
-        tagged_rows(features).write.mode("overwrite").partitionBy("fold_start").parquet(tagged_path)
-    tagged = spark.read.parquet(tagged_path)
+        rows.write.mode("overwrite").partitionBy("fold_start").parquet(tagged_path)
+    # The schema is given, so a run where no row falls in any fold still reads.
+    tagged = spark.read.schema(rows.schema).parquet(tagged_path)
     folds = [r.fold_start for r in fold_table(spark).collect()]
     fit_folds(tagged, folds, MODEL_FEATURES, out_dir, ["trade_id", "bar_num"], "profit", parallel)
 
