@@ -71,13 +71,15 @@ def incident_batch_run_in(spark: SparkSession, folder: str, out_dir: str) -> Dat
         "current_incidents": spark.read.parquet(os.path.join(out_dir, "store", "current")),
         "quarantine": spark.read.parquet(os.path.join(out_dir, "store", "quarantine")),
     }
+    # The published state holds exactly one latest row per id, so the
+    # reports read it without another shuffle on id.
     state = store.latest()
     steps: list[tuple[str, Callable[[], DataFrame]]] = [
         ("adjacency_load", lambda: normalize_edges(read_beat_adjacency(spark, folder))),
-        ("monthly_incident_average", lambda: I.monthly_average_of(state)),
-        ("block_beat_era_report", lambda: IT.block_beat_era_report_of(state)),
-        ("arrest_time_patterns", lambda: I.arrest_time_patterns_of(state)),
-        ("weekly_beat_lag_features", lambda: I.weekly_lag_features_of(state)),
+        ("monthly_incident_average", lambda: I.monthly_average_of(state, deduplicated=True)),
+        ("block_beat_era_report", lambda: IT.block_beat_era_report_of(state, deduplicated=True)),
+        ("arrest_time_patterns", lambda: I.arrest_time_patterns_of(state, deduplicated=True)),
+        ("weekly_beat_lag_features", lambda: I.weekly_lag_features_of(state, deduplicated=True)),
     ]
     for name, build in steps:
         outputs[name] = _step(spark, os.path.join(out_dir, name), build)

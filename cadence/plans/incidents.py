@@ -32,9 +32,9 @@ REGION_LINK_R = 0.9
 # ---------------------------------------------------------------- profiles
 
 
-def monthly_average_of(raw: DataFrame) -> DataFrame:
+def monthly_average_of(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Mean incidents per calendar month over the year-months that have any."""
-    v = incident_view(raw, ["ts"]).where(F.col("ts").isNotNull())
+    v = incident_view(raw, ["ts"], deduplicated=deduplicated).where(F.col("ts").isNotNull())
     v = v.select(F.year("ts").alias("y"), F.month("ts").alias("month"))
     return C.mean_count(v, ["month"], ["y"]).orderBy("month")
 
@@ -46,13 +46,15 @@ def arrests_by_of(raw: DataFrame, dimension: str) -> DataFrame:
     return C.count_by(v.select(fn("ts").alias(dimension)), [dimension]).orderBy(dimension)
 
 
-def arrest_time_patterns_of(raw: DataFrame) -> DataFrame:
+def arrest_time_patterns_of(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Arrests by hour, day of week and month in one pass over the incidents.
 
     One scan and one shuffle: each arrest is expanded into its three
     (dimension, value) keys before a single partial aggregate.
     """
-    v = incident_view(raw, ["ts", "arrest"]).where(F.col("arrest") & F.col("ts").isNotNull())
+    v = incident_view(raw, ["ts", "arrest"], deduplicated=deduplicated).where(
+        F.col("arrest") & F.col("ts").isNotNull()
+    )
     keys = F.array(
         F.struct(F.lit("hour").alias("dimension"), F.hour("ts").alias("value")),
         F.struct(F.lit("day_of_week").alias("dimension"), F.dayofweek("ts").alias("value")),
@@ -108,9 +110,11 @@ def monthly_average_by_class_of(raw: DataFrame) -> DataFrame:
     return C.mean_count(v, ["violent_class", "month"], ["y"]).orderBy("violent_class", "month")
 
 
-def homicide_era_comparison_of(raw: DataFrame, eras: dict = ERAS, prefix: str = HOMICIDE_PREFIX) -> DataFrame:
+def homicide_era_comparison_of(
+    raw: DataFrame, eras: dict = ERAS, prefix: str = HOMICIDE_PREFIX, deduplicated: bool = False
+) -> DataFrame:
     """Homicides per stored year within each era, in one scan."""
-    v = latest_versions(raw, ["iucr", "year"]).where(F.col("iucr").startswith(prefix))
+    v = latest_versions(raw, ["iucr", "year"], deduplicated=deduplicated).where(F.col("iucr").startswith(prefix))
     era = None
     for label, years in eras.items():
         cond = F.col("year").isin(list(years))
@@ -161,9 +165,9 @@ def late_report_summary_of(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rankings
 
 
-def top_blocks_of(raw: DataFrame, years=TOP_BLOCK_YEARS, k: int = 10) -> DataFrame:
+def top_blocks_of(raw: DataFrame, years=TOP_BLOCK_YEARS, k: int = 10, deduplicated: bool = False) -> DataFrame:
     """The k most frequent block codes in the given stored years, ties by code."""
-    v = incident_view(raw, ["year", "block_code"])
+    v = incident_view(raw, ["year", "block_code"], deduplicated=deduplicated)
     v = v.where(F.col("year").isin(list(years)) & F.col("block_code").isNotNull())
     counts = C.count_by(v.select("block_code"), ["block_code"])
     return C.top_k(counts, [F.col("n").desc(), F.col("block_code").asc()], k)
@@ -212,25 +216,29 @@ def beat_frequency_index_of(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- series and correlation
 
 
-def beat_series_of(raw: DataFrame, years=SERIES_YEARS) -> DataFrame:
+def beat_series_of(raw: DataFrame, years=SERIES_YEARS, deduplicated: bool = False) -> DataFrame:
     """Each beat's zero-filled counts for ``years`` in order, as ``counts``."""
-    v = incident_view(raw, ["year", "beat"])
+    v = incident_view(raw, ["year", "beat"], deduplicated=deduplicated)
     return S.count_series(v, "beat", "year", list(years))
 
 
-def beat_pair_correlations_of(raw: DataFrame, years=SERIES_YEARS) -> DataFrame:
-    pairs = S.all_pair_correlations(beat_series_of(raw, years), "beat")
+def beat_pair_correlations_of(raw: DataFrame, years=SERIES_YEARS, deduplicated: bool = False) -> DataFrame:
+    pairs = S.all_pair_correlations(beat_series_of(raw, years, deduplicated), "beat")
     return pairs.select(F.col("key_a").alias("beat_a"), F.col("key_b").alias("beat_b"), "r")
 
 
-def beat_correlation_top_of(raw: DataFrame, years=SERIES_YEARS, k: int = 20) -> DataFrame:
-    pairs = beat_pair_correlations_of(raw, years).where(F.col("r").isNotNull())
+def beat_correlation_top_of(raw: DataFrame, years=SERIES_YEARS, k: int = 20, deduplicated: bool = False) -> DataFrame:
+    pairs = beat_pair_correlations_of(raw, years, deduplicated).where(F.col("r").isNotNull())
     return C.top_k(pairs, [F.abs("r").desc(), F.col("beat_a"), F.col("beat_b")], k)
 
 
 def neighbor_correlations_of(raw: DataFrame, edges: DataFrame, years=SERIES_YEARS, digits=6) -> DataFrame:
     """r of every neighbouring pair whose beats both have a series."""
-    pairs = S.edge_correlations(beat_series_of(raw, years), normalize_edges(edges), "beat", digits)
+    return series_neighbor_correlations(beat_series_of(raw, years), edges, digits)
+
+
+def series_neighbor_correlations(series: DataFrame, edges: DataFrame, digits=6) -> DataFrame:
+    pairs = S.edge_correlations(series, normalize_edges(edges), "beat", digits)
     return pairs.select(F.col("key_a").alias("beat_a"), F.col("key_b").alias("beat_b"), "r")
 
 
@@ -255,8 +263,8 @@ def correlated_beat_regions_of(
     raw: DataFrame, edges: DataFrame, years=SERIES_YEARS, threshold: float = REGION_LINK_R
 ) -> DataFrame:
     """Connected groups of neighbouring beats linked by r >= threshold."""
-    series = beat_series_of(raw, years)
-    links = neighbor_correlations_of(raw, edges, years).where(F.col("r") >= threshold)
+    series = beat_series_of(raw, years).persist()
+    links = series_neighbor_correlations(series, edges).where(F.col("r") >= threshold)
     comps = connected_components(
         series.select(F.col("beat").alias("node")),
         links.select(F.col("beat_a").alias("src"), F.col("beat_b").alias("dst")),
@@ -275,16 +283,18 @@ def beat_yearly_trend_of(raw: DataFrame, years=SERIES_YEARS) -> DataFrame:
 # ---------------------------------------------------------------- weekly counts
 
 
-def weekly_view(raw: DataFrame, violent_only: bool = False) -> DataFrame:
+def weekly_view(raw: DataFrame, violent_only: bool = False, deduplicated: bool = False) -> DataFrame:
     fields = ["ts", "beat", "week_start"] + (["violent_class"] if violent_only else [])
-    v = incident_view(raw, fields).where(F.col("ts").isNotNull() & F.col("beat").isNotNull())
+    v = incident_view(raw, fields, deduplicated=deduplicated).where(F.col("ts").isNotNull() & F.col("beat").isNotNull())
     if violent_only:
         v = v.where(F.col("violent_class") != P.NON_VIOLENT)
     return v
 
 
-def weekly_lag_features_of(raw: DataFrame, violent_only: bool = False, lags: int = 8) -> DataFrame:
-    counts = L.weekly_counts(weekly_view(raw, violent_only), "beat")
+def weekly_lag_features_of(
+    raw: DataFrame, violent_only: bool = False, lags: int = 8, deduplicated: bool = False
+) -> DataFrame:
+    counts = L.weekly_counts(weekly_view(raw, violent_only, deduplicated), "beat")
     out = L.add_lags(counts, "beat", "week_start", "n", lags)
     return out.select(
         "beat", "week_start", "week", "n", *[F.col(f"lag{k}") for k in range(1, lags + 1)]

@@ -52,15 +52,19 @@ INCIDENT_COLUMNS = [
 
 
 def latest_versions(
-    raw: DataFrame, columns: Iterable[str] | None = None, first_seen: bool = False
+    raw: DataFrame, columns: Iterable[str] | None = None, first_seen: bool = False, deduplicated: bool = False
 ) -> DataFrame:
     """Keep each id's latest version, carrying only ``columns``.
 
     With ``first_seen`` the result also holds the earliest ``updated_on``
     among all rows of the id, the time the incident was first reported.
+    ``deduplicated`` says the input already holds one latest row per id (a
+    published current state), so no shuffle is needed.
     """
     wanted = list(columns) if columns is not None else list(raw.columns)
     keep = list(dict.fromkeys(["id", "updated_on", *wanted]))
+    if deduplicated and not first_seen:
+        return raw.select(*keep)
     ordered = Window.partitionBy("id").orderBy(F.col("updated_on").desc())
     df = raw.select(*keep)
     if first_seen:
@@ -72,7 +76,9 @@ def latest_versions(
     return df.withColumn("_rn", F.row_number().over(ordered)).where("_rn = 1").drop("_rn")
 
 
-def incident_view(raw: DataFrame, fields: Iterable[str], first_seen: bool = False) -> DataFrame:
+def incident_view(
+    raw: DataFrame, fields: Iterable[str], first_seen: bool = False, deduplicated: bool = False
+) -> DataFrame:
     """Latest versions with derived report fields.
 
     ``fields`` names what the caller needs among: ``ts``, ``beat`` (padded),
@@ -94,7 +100,7 @@ def incident_view(raw: DataFrame, fields: Iterable[str], first_seen: bool = Fals
     raw_cols: list[str] = []
     for f in fields:
         raw_cols.extend(needs.get(f, [f]))
-    df = latest_versions(raw, dict.fromkeys(raw_cols), first_seen=first_seen)
+    df = latest_versions(raw, dict.fromkeys(raw_cols), first_seen=first_seen, deduplicated=deduplicated)
     derived: dict[str, Column] = {}
     if {"ts", "week_start", "week"} & set(fields):
         derived["ts"] = P.report_time("date")
