@@ -147,7 +147,8 @@ def edge_correlations(
     The cost follows the number of edges: each edge is joined to its two
     series, never to all pairs.
     """
-    m = with_moments(series.select(key, "counts"))
+    # One row per key, used on both ends of every edge: computed once.
+    m = with_moments(series.select(key, "counts")).persist()
     a = _side(m, key, "a")
     b = _side(m, key, "b")
     pairs = (
