@@ -14,11 +14,11 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
+def definition_sql(name: str) -> str:
+    """The SQL definition of query ``name``."""
     with open(os.path.join(_HERE, f"{name}.sql")) as f:
         return f.read()
 
 
-def reference_sql_names() -> list[str]:
+def definition_sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))

@@ -13,7 +13,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadence.operators.upsert import IncidentStore, delivery_batches, path_exists
 from cadence.plans import incident_tables as IT

@@ -1,6 +1,5 @@
 """Error bounds of the sketch-based queries, and laws that must hold for any input layout."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F

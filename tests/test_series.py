@@ -1,9 +1,5 @@
-import math
 import random
 
-import pytest
-from pyspark.sql import functions as F
-
 from cadence.operators import series as S
 from cadence.operators.components import connected_components
 from cadence.sources.adjacency import normalize_edges
