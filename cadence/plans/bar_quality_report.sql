@@ -1,6 +1,6 @@
 WITH t AS (
     SELECT *,
-           profit IS NULL OR trim(profit) = '' AS p_missing,
+           profit IS NULL OR profit = '' AS p_missing,
            CASE WHEN regexp_full_match(profit, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*')
                 THEN TRY_CAST(trim(profit) AS DOUBLE) END AS p
     FROM trade_bars

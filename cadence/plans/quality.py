@@ -62,7 +62,7 @@ def incident_quality_report_of(raw: DataFrame) -> DataFrame:
 
 def bar_quality_report_of(raw: DataFrame) -> DataFrame:
     profit = F.col("profit")
-    missing = profit.isNull() | (F.trim(profit) == "")
+    missing = profit.isNull() | (profit == "")
     parsed = P.decimal_text(profit)
     feature_missing = None
     for c in FEATURE_COLUMNS:

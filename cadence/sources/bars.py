@@ -45,7 +45,7 @@ def bar_rejections(raw: DataFrame) -> DataFrame:
     b = distinct_bars(raw)
     reason = (
         F.when(
-            F.col("profit").isNotNull() & (F.trim("profit") != "") & P.decimal_text("profit").isNull(),
+            F.col("profit").isNotNull() & (F.col("profit") != "") & P.decimal_text("profit").isNull(),
             F.lit("profit_unparsable"),
         )
         .when(
