@@ -24,8 +24,17 @@ def distinct_bars(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["trade_id", "bar_num"])
 
 
+def feature_values(names: list[str] = FEATURE_COLUMNS) -> list:
+    """The opaque features as doubles, in the given (sorted) order.
+
+    Input read from CSV holds them as text; ``try_cast`` turns text into
+    numbers (bad text into null) and leaves doubles unchanged.
+    """
+    return [F.col(c).try_cast("double").alias(c) for c in names]
+
+
 def type_bars(raw: DataFrame, size: int = 10) -> DataFrame:
-    """Distinct bars with parsed time, date, period and numeric profit."""
+    """Distinct bars with parsed time, date, period, numeric profit and numeric features."""
     b = distinct_bars(raw)
     ts = P.bar_time("time_stamp")
     return b.select(
@@ -36,7 +45,7 @@ def type_bars(raw: DataFrame, size: int = 10) -> DataFrame:
         period_of("bar_num", size).alias("period"),
         P.decimal_text("profit").alias("profit"),
         "direction",
-        *FEATURE_COLUMNS,
+        *feature_values(),
     )
 
 

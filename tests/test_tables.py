@@ -77,3 +77,19 @@ def test_positional_read_with_quoted_commas(spark, scratch_dir):
         spark, path, {0: ("id", "bigint"), 3: ("block", "string"), 4: ("iucr", "string"), 10: ("beat", "string"), 17: ("year", "int")}
     ).orderBy("id").collect()
     assert [tuple(r) for r in got] == [(7, "012XX W A ST, UNIT 7", "041A", "0553", 2016), (8, None, None, None, None)]
+
+
+def test_bars_from_csv_give_the_same_features(spark, data_dir, scratch_dir):
+    from cadence.plans.trading import bar_history_features_of
+    from cadence.sources.bars import type_bars
+    from cadence.sources.tables import read_trade_bars
+    from cadence.sources.text import read_csv, write_csv
+
+    raw = read_trade_bars(spark, os.path.join(data_dir, "sf0.001"))
+    path = os.path.join(scratch_dir, "bars_csv")
+    write_csv(raw, path)
+    text = read_csv(spark, path).withColumn("bar_num", F.col("bar_num").try_cast("int"))
+    assert dict(text.dtypes)["val12"] == "string"
+    a = bar_history_features_of(type_bars(raw)).orderBy("trade_id", "bar_num")
+    b = bar_history_features_of(type_bars(text)).orderBy("trade_id", "bar_num")
+    assert same_rows(rows_of(a.toPandas()), rows_of(b.toPandas())) is None
