@@ -9,6 +9,7 @@ never falls back to a machine-local folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    root = (
-        spark.conf.get(CHECKPOINT_SETTING, None)
-        or spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
-        or spark.sparkContext.getCheckpointDir()
-    )
+    """The shared checkpoint folder named by the session.
+
+    In local mode every executor runs on this machine, so an unset folder
+    is replaced by a fresh one here; on a cluster it must be set.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; point it at a folder shared by all executors"
-        )
+        raise RuntimeError(f"{CHECKPOINT_SETTING} is not set; point it at a folder shared by all executors")
     return root
 
 
