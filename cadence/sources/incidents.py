@@ -25,31 +25,6 @@ from pyspark.sql import functions as F
 from cadence.functions import calendar as cal
 from cadence.functions import parse as P
 
-INCIDENT_COLUMNS = [
-    "id",
-    "case_number",
-    "ts",
-    "year",
-    "block",
-    "block_code",
-    "iucr",
-    "primary_type",
-    "description",
-    "location_description",
-    "arrest",
-    "domestic",
-    "beat",
-    "district",
-    "ward",
-    "community_area",
-    "fbi_code",
-    "x_coordinate",
-    "y_coordinate",
-    "latitude",
-    "longitude",
-    "updated_on",
-]
-
 
 def latest_versions(
     raw: DataFrame, columns: Iterable[str] | None = None, first_seen: bool = False, deduplicated: bool = False
