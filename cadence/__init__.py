@@ -10,3 +10,5 @@ Subpackages:
 - ``plans``: the queries, each a function of ``(spark, folder)``.
 - ``streaming``: Structured Streaming versions of the incremental jobs.
 """
+
+__version__ = "0.1.0"

@@ -26,13 +26,16 @@ from cadence.sources.text import write_csv
 
 
 def run_key(spark: SparkSession, folder: str) -> str:
-    """A name for a run over ``folder``: its path and the size and time of its files.
+    """A name for a run over ``folder``: library version, path, and size and time of its files.
 
-    Rerunning over unchanged input finds the same output folder and resumes.
+    Rerunning the same library over unchanged input finds the same output
+    folder and resumes; a different version or changed input starts afresh.
     """
+    from cadence import __version__
+
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    parts = [folder]
+    parts = [__version__, folder]
     for status in sorted(fs.listStatus(jvm_path), key=lambda s: s.getPath().getName()):
         parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
     import hashlib
