@@ -59,3 +59,21 @@ def test_history_features_scan_bars_once(spark, data_dir):
     plan = _plan(TR.period_decayed_profit_of(bars))
     # The per-period table is materialized once; the final plan reads it, not the bar file.
     assert "trade_bars.parquet" not in plan
+
+
+def test_no_cartesian_products(spark, data_dir, raw):
+    from cadence.plans import trading as TR2
+    from cadence.sources.bars import type_bars
+    from cadence.sources.tables import read_beat_adjacency
+
+    folder = os.path.join(data_dir, "sf0.001")
+    edges = read_beat_adjacency(spark, folder)
+    for df in (
+        I.beat_pair_correlations_of(raw),
+        I.adjacent_beat_correlation_of(raw, edges),
+        I.beat_neighbor_correlation_of(raw, edges),
+    ):
+        assert "CartesianProduct" not in _plan(df)
+    bars = type_bars(read_trade_bars(spark, folder))
+    plan = _plan(TR2.walk_forward_folds_of(TR2.bar_history_features_of(bars)))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
