@@ -196,20 +196,18 @@ def top_blocks_per_district_of(raw: DataFrame, k: int = 3) -> DataFrame:
 def beat_frequency_index_of(raw: DataFrame) -> DataFrame:
     """Beats numbered by incident count, most frequent first, ties by beat.
 
-    This is exactly the numbering the forecast's category encoder uses: it
-    is the fitted ``StringIndexer`` (frequency order, ties alphabetical)
-    applied to the per-beat counts.
+    This is the ordering rule of the forecast's category encoder
+    (``StringIndexer`` in frequency order, ties alphabetical). The numbering
+    runs over the per-beat counts, one row per beat, so the incidents are
+    scanned and deduplicated once.
     """
-    from pyspark.ml.feature import StringIndexer
+    from pyspark.sql import Window
 
     v = incident_view(raw, ["beat"]).where(F.col("beat").isNotNull())
     counts = C.count_by(v, ["beat"])
-    indexer = StringIndexer(inputCol="beat", outputCol="_idx", stringOrderType="frequencyDesc")
-    model = indexer.fit(v)
-    return (
-        model.transform(counts)
-        .select("beat", "n", F.col("_idx").cast("int").alias("beat_index"))
-        .orderBy("beat_index")
+    order = Window.orderBy(F.col("n").desc(), F.col("beat"))
+    return counts.select("beat", "n", (F.row_number().over(order) - 1).cast("int").alias("beat_index")).orderBy(
+        "beat_index"
     )
 
 

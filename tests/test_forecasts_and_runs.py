@@ -69,3 +69,13 @@ def test_batch_run_counts_equal_the_queries(spark, data_dir, scratch_dir):
     runs = {r.output: r.rows for r in batch.trading_batch_run_in(spark, folder, os.path.join(scratch_dir, "tr")).collect()}
     assert runs["profit_walk_forward"] == 18
     assert runs["bar_history_features"] == trading.bar_history_features(spark, folder).count()
+
+
+def test_beat_index_is_the_encoder_numbering(spark, data_dir):
+    from pyspark.ml.feature import StringIndexer
+
+    raw = incidents.read_incident_reports(spark, os.path.join(data_dir, "odd"))
+    got = {r.beat: r.beat_index for r in incidents.beat_frequency_index_of(raw).collect()}
+    view = incidents.incident_view(raw, ["beat"]).where(F.col("beat").isNotNull())
+    labels = StringIndexer(inputCol="beat", outputCol="i", stringOrderType="frequencyDesc").fit(view).labelsArray[0]
+    assert got == {beat: i for i, beat in enumerate(labels)}
