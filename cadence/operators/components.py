@@ -4,7 +4,7 @@ Each node starts labelled with itself. Every round, a node takes the least
 label among itself and its neighbours (a join and a grouped min), then the
 label of its label (pointer jumping, another join), which shortens chains
 so the number of rounds grows with the logarithm of the component diameter
-rather than the diameter itself. Rounds stop when no label changes. Every
+rather than the diameter itself. Rounds go on until no label changes. Every
 round is checkpointed so the lineage, and the plan, stay the same size no
 matter how many rounds run.
 """
@@ -18,7 +18,7 @@ from cadence.session import checkpointed
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = 200
+    nodes: DataFrame, edges: DataFrame, node: str = "node"
 ) -> DataFrame:
     """``(node, component)`` where component is the least node of its component.
 
@@ -31,7 +31,7 @@ def connected_components(
     labels = checkpointed(
         spark, nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node"))
     )
-    for _ in range(max_rounds):
+    while True:
         offered = (
             both.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
