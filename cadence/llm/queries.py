@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import language_id, toxicity
+from cadence.llm import decontamination, language_id, license_scan, similar_documents, toxicity
 from cadence.llm.joins import broadcast_if_small, held_out
 
 
@@ -34,3 +34,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit_language_model(docs.where(~held_out()))
     found = language_id.identify(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), F.col("lang_ambiguous").alias("ambiguous"))
+
+
+def document_similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by four-word shingle sets with a Jaccard similarity of 0.85 or more."""
+    return similar_documents.similar_document_classes(_table(spark, folder, "documents"), k=4, percent=85)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document."""
+    return license_scan.license_labels(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
