@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
-from cadence.llm.text_arrays import LOWER, NOT_ALPHANUMERIC, PIECE, append_columns, buffer_of
+from cadence.llm.text_arrays import LOWER, NOT_ALPHANUMERIC, PIECE, append_columns, bounded, buffer_of
 
 #: Buckets that byte trigrams are hashed into.
 BUCKETS = 1 << 14
@@ -62,7 +62,7 @@ def trigram_counts(docs: DataFrame, text: str = "text", label: str = "lang") ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in bounded(batches):
             names = batch.column(1).cast(pa.string()).dictionary_encode()
             codes = names.indices.to_numpy(zero_copy_only=False)
             sums = np.zeros((len(names.dictionary), BUCKETS), np.int64)

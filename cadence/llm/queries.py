@@ -6,10 +6,12 @@ the folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, language_id, license_scan, similar_documents, toxicity
+from cadence.llm import decontamination, hash_forest, language_id, license_scan, secret_scan, similar_documents, token_counts, toxicity
 from cadence.llm.joins import broadcast_if_small, held_out
 
 
@@ -49,3 +51,29 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, as spans."""
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents"), keep=["doc_id"])
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None, limit: int = 1024) -> DataFrame:
+    """Tokens of every document, and whether they exceed a limit; ``TOKENIZER_DIR`` names the default vocabulary's folder."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary, keep=["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))

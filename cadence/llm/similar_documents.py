@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
 from cadence.llm.joins import broadcast_if_small
-from cadence.llm.text_arrays import WHITE_SPACE, append_columns, buffer_of, mix, shingle_hashes, word_hashes
-from cadence.operators.components import connected_components
+from cadence.llm.link_components import link_components
+from cadence.llm.text_arrays import PIECE, WHITE_SPACE, append_columns, buffer_of, mix, shingle_hashes, word_hashes
 from cadence.session import checkpointed
 
 #: Popular segments that a long set may leave out.
@@ -120,9 +120,15 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def _sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    hashes, offsets = shingle_hashes(*word_hashes(*buffer_of(texts), WHITE_SPACE), k)
-    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-        yield np.unique(hashes[a:b])
+    data, ends = buffer_of(texts)
+    first = 0
+    while first < len(texts):  # some texts at a time, to bound the memory of their words
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + 4 * PIECE, "right")) - 1)
+        part = data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
+        hashes, offsets = shingle_hashes(*word_hashes(*part, WHITE_SPACE), k)
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            yield np.unique(hashes[a:b])
+        first = last
 
 
 def _digest(shingles: np.ndarray) -> bytes | None:
@@ -180,9 +186,7 @@ def _clusters(docs: DataFrame, k: int, percent: int, parts: int) -> DataFrame:
     kept = checkpointed(spark, kept.select("id", "key"))
     first = kept.groupBy("key").agg(F.min("id").alias("src"), F.count("*").alias("n")).where("n > 1")
     edges = kept.join(first, "key").select("src", F.col("id").alias("dst")).distinct()
-    edges = checkpointed(spark, edges)
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
-    return connected_components(nodes, edges, "id").withColumnRenamed("component", "cluster")
+    return link_components(edges).withColumnRenamed("component", "cluster")
 
 
 def links_of(sets: list[np.ndarray], percent: int, across: np.ndarray | None = None) -> np.ndarray:
@@ -292,7 +296,7 @@ def similar_document_classes(docs: DataFrame, k: int = 5, percent: int = 80, tex
     roots = found.where("not split").select("id", F.col("root").alias("component"))
     across = found.where("split").select(F.col("id").alias("src"), F.col("root").alias("dst"))
     if not across.isEmpty():
-        roots = roots.union(connected_components(across.select(F.col("src").alias("id")).union(across.select("dst")), across, "id"))
+        roots = roots.union(link_components(across))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     known_classes = classes.join(roots, "id", "left").join(links, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")

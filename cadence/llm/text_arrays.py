@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
@@ -127,6 +128,18 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.n
     return total[keep], np.concatenate(([0], np.cumsum(keep)))[offsets]
 
 
+def bounded(batches: Iterator[pa.RecordBatch], text: int | str = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts take ``8 * PIECE`` bytes at most, or that have one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + 8 * PIECE, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def append_columns(
     df: DataFrame, source: str, fields: list[StructField], compute: Callable[[pa.Array], list], keep: list[str] | None = None
 ) -> DataFrame:
@@ -141,7 +154,7 @@ def append_columns(
     arrow = [pa.field(f.name, _arrow_type(f)) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "_source"):
             made = [pa.array(x, f.type) for x, f in zip(compute(batch.column("_source")), arrow, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + made, names=schema.names)
 

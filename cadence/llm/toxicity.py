@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from cadence.llm.text_arrays import NOT_ALPHANUMERIC, append_columns, buffer_of, mix, word_hashes
+from cadence.llm.text_arrays import NOT_ALPHANUMERIC, append_columns, bounded, buffer_of, mix, word_hashes
 
 #: Buckets for single words and, after them, for pairs of words.
 WORDS, PAIRS = 1 << 18, 1 << 17
@@ -51,7 +51,7 @@ def expression_counts(docs: DataFrame, text: str, label: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, WORDS + PAIRS), np.int64)
-        for batch in batches:
+        for batch in bounded(batches):
             words, pairs, offsets = _expressions(batch.column(0))
             side = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             text_of = np.repeat(np.arange(len(side)), np.diff(offsets))
