@@ -118,6 +118,8 @@ def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang")
     """
     counts = trigram_counts(docs, text, label).toPandas()
     languages = sorted(counts["label"].unique())
+    if not languages:
+        return LanguageModel([], np.ones((0, 1)), np.zeros((BUCKETS, 1), np.float32), np.ones(1), np.ones(1))
     table = np.full((len(languages), BUCKETS), 0.5)
     where = {name: i for i, name in enumerate(languages)}
     table[counts["label"].map(where).to_numpy(np.int64), counts["bucket"].to_numpy(np.int64)] += counts["n"].to_numpy()
@@ -128,8 +130,8 @@ def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang")
         if len(set(bits)) == 2:
             weights[:, j] = np.log(shares[bits > 0].mean(0)) - np.log(shares[bits < 0].mean(0))
     typical = shares @ weights  # each language's expected margin for each bit
-    scale = np.maximum(np.abs(typical).mean(0), 1e-6) if languages else np.ones(code.shape[1])
-    right = (typical * code > 0).mean(0) if languages else np.ones(code.shape[1])
+    scale = np.maximum(np.abs(typical).mean(0), 1e-6)
+    right = (typical * code > 0).mean(0)
     return LanguageModel(languages, code, weights, np.maximum(right, 1e-3), scale)
 
 

@@ -39,7 +39,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from cadence.llm.joins import broadcast_if_small
 from cadence.llm.link_components import link_components
 from cadence.llm.text_arrays import PIECE, WHITE_SPACE, append_columns, buffer_of, mix, shingle_hashes, word_hashes
-from cadence.session import checkpointed
+from cadence.session import checkpointed, fresh_path
 
 #: Popular segments that a long set may leave out.
 SPARE = 4
@@ -157,17 +157,24 @@ def _index_entries(docs: DataFrame, k: int, percent: int, parts: int) -> DataFra
             starts = np.flatnonzero(np.diff(part, prepend=-1))
             cuts = [*zip(starts, [*starts[1:], len(part)], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part[starts]), pa.array([owner[a:b].tobytes() for a, b in cuts]), pa.array([key[a:b].tobytes() for a, b in cuts])],
-                ["part", "owners", "keys"],
+                [pa.array(part[starts]), *map(pa.array, zip(*[_packed(owner[a:b], key[a:b]) for a, b in cuts], strict=True))],
+                ["part", "owners", "runs", "keys"],
             )
 
-    return docs.mapInArrow(entries, "part long, owners binary, keys binary")
+    return docs.mapInArrow(entries, "part long, owners binary, runs binary, keys binary")
+
+
+def _packed(owner: np.ndarray, key: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Owners in a row, how many entries each has, and the entries."""
+    starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+    return owner[starts].tobytes(), np.diff(np.append(starts, len(owner))).astype(np.int32).tobytes(), key.tobytes()
 
 
 def _shared_entries(table: pa.Table) -> pa.Table:
     """Of one part, the entries that more than one set has, with their number."""
     key = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    owner = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
+    owner, runs = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("owners", np.int64), ("runs", np.int32)))
+    owner = np.repeat(owner, runs)
     order = np.argsort(key, kind="stable")
     key, owner = key[order], owner[order]
     starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
@@ -183,7 +190,9 @@ def _clusters(docs: DataFrame, k: int, percent: int, parts: int) -> DataFrame:
     shared = _index_entries(docs, k, percent, parts).groupBy("part").applyInArrow(_shared_entries, "id long, key long, n long")
     popular = Window.partitionBy("id", F.col("key").bitwiseAND(0xFE)).orderBy(F.col("key").bitwiseAND(1), F.desc("n"), "key")
     kept = shared.withColumn("rank", F.row_number().over(popular)).where((F.col("rank") > SPARE) | (F.col("key").bitwiseAND(1) == 1))
-    kept = checkpointed(spark, kept.select("id", "key"))
+    path = fresh_path(spark, "shared-entries")  # as Parquet, which packs the many rows better than a checkpoint
+    kept.select("id", "key").write.parquet(path)
+    kept = spark.read.parquet(path)
     first = kept.groupBy("key").agg(F.min("id").alias("src"), F.count("*").alias("n")).where("n > 1")
     edges = kept.join(first, "key").select("src", F.col("id").alias("dst")).distinct()
     return link_components(edges).withColumnRenamed("component", "cluster")
