@@ -175,6 +175,12 @@ def test_models_without_rows_to_learn_from(spark):
 def test_mixing_reaches_its_targets(spark):
     rows = [(i, " ".join(["good" if i % 4 else "bad", *words(30, i)] * 3), "good" if i % 4 else "bad", "x") for i in range(400)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("domain", F.col("lang"))
-    mixed = domain_mixing.mix_domains(docs, docs, {"good": 0.9, "bad": 0.1})
-    rates = dict(mixed.groupBy("domain").agg(F.avg("rate")).collect())
-    assert rates["good"] == pytest.approx(1.2, abs=0.05) and rates["bad"] == pytest.approx(0.4, abs=0.05)
+    targets = {"good": 0.9, "bad": 0.1}
+    mixed = domain_mixing.mix_domains(docs, docs, targets)
+    assert mixed.where("rate < 0").count() == 0 and mixed.columns == [*docs.columns, "rate", "copies"]
+    domains, weights = domain_mixing.fit_domain_weights(docs)
+    members = domain_mixing.domain_posteriors(mixed, weights)
+    tokens = members.agg(F.sum("n_tokens")).first()[0]
+    for i, domain in enumerate(domains):  # the tokens expected of each domain, by soft membership
+        share = members.agg(F.sum(F.col("n_tokens") * F.col("rate") * F.col("posterior")[i]) / tokens).first()[0]
+        assert share == pytest.approx(targets[domain], abs=1e-3)
