@@ -98,7 +98,7 @@ def is_true_text(c: Column | str) -> Column:
 
 def pad_beat(c: Column | str) -> Column:
     """Left-pad a beat with zeros to four characters (``553`` -> ``0553``)."""
-    return F.lpad(_col(c), 4, "0")
+    return F.when(F.length(_col(c)) < 4, F.lpad(_col(c), 4, "0")).otherwise(_col(c))
 
 
 def valid_beat(c: Column | str) -> Column:
@@ -127,4 +127,4 @@ def is_violent(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """Text with surrounding white space removed; null stays null."""
-    return F.trim(_col(c))
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

@@ -71,8 +71,8 @@ class IncidentStore:
         current, quarantine = split_checked(checked, INCIDENT_REPORTS.fieldNames())
         cur_path = os.path.join(self.root, "current")
         q_path = os.path.join(self.root, "quarantine")
-        current.write.mode("overwrite").parquet(cur_path)
         quarantine.write.mode("overwrite").parquet(q_path)
+        current.write.mode("overwrite").parquet(cur_path)  # last, so a finished current table means a finished quarantine
         return self.spark.read.parquet(cur_path), self.spark.read.parquet(q_path)
 
     def latest(self) -> DataFrame:
@@ -83,13 +83,17 @@ class IncidentStore:
 def delivery_batches(raw: DataFrame) -> list[tuple[str, DataFrame]]:
     """Split raw reports into delivery batches by the year of ``updated_on``.
 
+    A batch is named by its year and a fingerprint of its rows, so a year
+    that has gained reports since it was merged is a new batch.
+
     Rows arrive in delivery order, so each batch's filter on ``updated_on``
     is pushed to the Parquet scan and skips the row groups of other years.
     """
-    years = [r.y for r in raw.select(F.year("updated_on").alias("y")).distinct().orderBy("y").collect()]
+    rows = F.xxhash64(*INCIDENT_REPORTS.fieldNames()).cast("decimal(38,0)")
+    years = raw.groupBy(F.year("updated_on").alias("y")).agg(F.count("*").alias("n"), F.sum(rows).alias("rows")).orderBy("y").collect()
     out = []
-    for y in years:
+    for y, n, total in years:
         lo = F.make_timestamp_ntz(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
         hi = F.make_timestamp_ntz(F.lit(y + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-        out.append((f"{y}", raw.where((F.col("updated_on") >= lo) & (F.col("updated_on") < hi))))
+        out.append((f"{y}-{n}-{int(total) % 2**64:016x}", raw.where((F.col("updated_on") >= lo) & (F.col("updated_on") < hi))))
     return out

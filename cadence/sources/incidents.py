@@ -43,11 +43,11 @@ def latest_versions(
     ordered = Window.partitionBy("id").orderBy(F.col("updated_on").desc())
     df = raw.select(*keep)
     if first_seen:
-        # A separate min aggregate joined back on id would cost a second
-        # shuffle; the window shares the id partitioning of the dedup.
-        df = df.withColumn(
-            "first_seen", F.min("updated_on").over(Window.partitionBy("id"))
+        # Both aggregates combine an id's copies before the shuffle.
+        newest = df.groupBy("id").agg(
+            F.min("updated_on").alias("first_seen"), F.max_by(F.struct(*keep), "updated_on").alias("_row")
         )
+        return newest.select("_row.*", "first_seen")
     return df.withColumn("_rn", F.row_number().over(ordered)).where("_rn = 1").drop("_rn")
 
 

@@ -93,3 +93,16 @@ def test_bars_from_csv_give_the_same_features(spark, data_dir, scratch_dir):
     a = bar_history_features_of(type_bars(raw)).orderBy("trade_id", "bar_num")
     b = bar_history_features_of(type_bars(text)).orderBy("trade_id", "bar_num")
     assert same_rows(rows_of(a.toPandas()), rows_of(b.toPandas())) is None
+
+
+def test_a_year_that_gained_reports_is_merged_again(spark, data_dir, scratch_dir):
+    from cadence.operators.upsert import IncidentStore, delivery_batches
+    from cadence.sources.tables import read_incident_reports
+
+    raw = read_incident_reports(spark, f"{data_dir}/sf0.001")
+    store = IncidentStore(spark, f"{scratch_dir}/store")
+    for part in (raw.where("id % 2 = 0"), raw):
+        for name, batch in delivery_batches(part)[:3]:
+            store.merge(batch, name)
+    last = delivery_batches(raw)[2][1].agg({"updated_on": "max"}).first()[0]
+    assert store.state().count() == raw.where(raw.updated_on <= last).select("id").distinct().count()
