@@ -12,7 +12,8 @@ comparing all sets (pigeonhole over a partitioned universe).
 - **One-deletion neighbourhoods.** Short sets get half as many, larger
   segments. Each is indexed with all its versions that lack one element, so
   it tolerates one difference. ``allocation`` weighs the number of index
-  entries against chance matches of small segments for every band.
+  entries against chance matches of small segments for every band. Bands are
+  narrow, since a band's smallest sets have the smallest segments.
 - **Spare segments.** Longer sets get a few segments more than needed. Each
   set may then leave out as many of its most popular segments, such as
   those that hold only a passage shared by many documents: the pair still
@@ -54,7 +55,7 @@ def size_bands(percent: int) -> tuple[int, ...]:
     """Largest set size of each band. A partner of a set is in its band or a neighbouring one."""
     bands = [1]
     while bands[-1] < 1 << 40:
-        bands.append(max(bands[-1] + 1, bands[-1] * 3 // 2, bands[-1] * 100 // percent))
+        bands.append(max(bands[-1] + 1, bands[-1] * 5 // 4, bands[-1] * 100 // percent))
     return tuple(bands)
 
 
@@ -77,7 +78,7 @@ def allocation(band: int, percent: int) -> tuple[int, int, bool]:
         empty, whole = empty + 1, whole + 1
     halves = (differences + 2) // 2
     small = whole * math.exp(-least / whole) * (1 + least / whole)  # segments with one element or none match by chance
-    return (halves, 0, True) if whole >= most or most + halves <= whole + 20 * small else (whole, empty, False)
+    return (halves, 0, True) if whole >= most or most + halves <= whole + small else (whole, empty, False)
 
 
 @lru_cache(maxsize=None)
