@@ -39,7 +39,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 
 from cadence.llm.joins import broadcast_if_small
 from cadence.llm.link_components import link_components
-from cadence.llm.text_arrays import PIECE, WHITE_SPACE, append_columns, buffer_of, mix, shingle_hashes, word_hashes
+from cadence.llm.text_arrays import PIECE, WHITE_SPACE, append_columns, bounded, buffer_of, mix, shingle_hashes, word_hashes
 from cadence.session import checkpointed, fresh_path
 
 #: Popular segments that a long set may leave out.
@@ -140,7 +140,7 @@ def _index_entries(docs: DataFrame, k: int, percent: int, parts: int) -> DataFra
     """Index entries of all documents, packed: a row for each part and batch, with ids and entries side by side."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, 1, 32 * PIECE):
             order = np.argsort(batch.column(0).to_numpy(), kind="stable")
             ids, seen, keys, owners = batch.column(0).to_numpy()[order], set(), [], []
             for key, shingles in zip(ids, _sets(batch.column(1).take(pa.array(order)), k), strict=True):
@@ -279,7 +279,7 @@ def similar_document_classes(docs: DataFrame, k: int = 5, percent: int = 80, tex
 
     known = docs.where("id is not null")
     total = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    clusters = _clusters(known, k, percent, max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ENTRIES // 2))
+    clusters = _clusters(known, k, percent, max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ENTRIES))
     members = checkpointed(spark, clusters.join(classes.drop("same"), "id"))  # of equal sets, the one with the least id stands for all
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
     members = checkpointed(spark, members.join(sizes, "cluster"))

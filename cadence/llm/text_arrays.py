@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text handled at once.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -128,14 +128,14 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.n
     return total[keep], np.concatenate(([0], np.cumsum(keep)))[offsets]
 
 
-def bounded(batches: Iterator[pa.RecordBatch], text: int | str = 0) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts take ``8 * PIECE`` bytes at most, or that have one row."""
+def bounded(batches: Iterator[pa.RecordBatch], text: int | str = 0, most: int = 8 * PIECE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts take ``most`` bytes at most, or that have one row."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < len(ends):
             done = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, done + 8 * PIECE, "right")))
+            last = max(first + 1, int(np.searchsorted(ends, done + most, "right")))
             yield batch.slice(first, last - first)
             first = last
 
