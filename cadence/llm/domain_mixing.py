@@ -23,6 +23,8 @@ from cadence.llm.text_arrays import WHITE_SPACE, append_columns, bounded, buffer
 from cadence.session import checkpointed
 
 BUCKETS = 1 << 17
+#: Labelled rows at most from which the posteriors are calibrated.
+CALIBRATION_ROWS = 20_000
 #: How far apart class counts must be, in standard deviations, to speak for a domain.
 NOISE = 3.0
 #: Projected gradient steps at most, and the relative error at which they end.
@@ -63,18 +65,46 @@ def fit_domain_weights(docs: DataFrame, text: str = "text", domain: str = "domai
     return domains, np.log1p(np.maximum(kept / expected, -0.999)).T.astype(np.float32)
 
 
-def domain_posteriors(docs: DataFrame, weights: np.ndarray, text: str = "text", sharpness: float = 60.0, keep: list[str] | None = None) -> DataFrame:
+def _domain_scores(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and what they say for each domain: on average, in all, and a constant."""
+    buckets, offsets = _word_buckets(texts)
+    n, sums = np.diff(offsets), np.zeros((len(texts), weights.shape[1]))
+    for k in range(weights.shape[1]):
+        run = np.concatenate(([0.0], np.cumsum(weights[buckets, k], dtype=np.float64)))
+        sums[:, k] = run[offsets[1:]] - run[offsets[:-1]]
+    return n, np.hstack((10 * sums / np.maximum(n, 1)[:, None], np.sign(sums) * np.log1p(np.abs(sums)), np.ones((len(texts), 1))))
+
+
+def _softmax(fit: np.ndarray) -> np.ndarray:
+    share = np.exp(fit - fit.max(1, keepdims=True))
+    return share / share.sum(1, keepdims=True)
+
+
+def calibrate(labelled: DataFrame, domains: list[str], weights: np.ndarray, text: str = "text", domain: str = "domain", rows: int = CALIBRATION_ROWS) -> np.ndarray:
+    """Coefficients that turn a text's domain scores into posteriors.
+
+    A multinomial logistic regression on at most ``rows`` labelled rows,
+    chosen by a hash of their text. Only their scores reach the driver.
+    """
+    known = labelled.where(F.col(domain).isNotNull()).select(text, F.col(domain).alias("domain"), F.xxhash64(text).alias("order"))
+    scores = StructField("scores", ArrayType(DoubleType()))
+    sample = append_columns(known, text, [scores], lambda texts: [list(_domain_scores(texts, weights)[1])], ["domain", "order"])
+    sample = sample.orderBy("order", "domain").limit(rows).toPandas()
+    x = np.array(sample["scores"].tolist(), float)
+    y = (sample["domain"].to_numpy()[:, None] == np.array(domains, object)).astype(float)
+    curvature = np.linalg.inv(x.T @ x / 2 + np.eye(x.shape[1]))  # bounds that of the likelihood, so every step improves the fit
+    fit = np.zeros((x.shape[1], len(domains)))
+    for _ in range(500):
+        fit += curvature @ (x.T @ (y - _softmax(x @ fit)) - fit)
+    return fit
+
+
+def domain_posteriors(docs: DataFrame, weights: np.ndarray, calibration: np.ndarray, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``n_tokens`` (words between white space) and ``posterior``, the membership in each domain."""
 
     def predict(texts: pa.Array) -> list:
-        buckets, offsets = _word_buckets(texts)
-        n, sums = np.diff(offsets), np.zeros((len(texts), weights.shape[1]))
-        for k in range(weights.shape[1]):
-            run = np.concatenate(([0.0], np.cumsum(weights[buckets, k], dtype=np.float64)))
-            sums[:, k] = run[offsets[1:]] - run[offsets[:-1]]
-        fit = sharpness * sums / np.maximum(n, 1)[:, None]
-        share = np.exp(fit - fit.max(1, keepdims=True, initial=-np.inf)) if weights.shape[1] else fit
-        return [n, list(share / share.sum(1, keepdims=True))]
+        n, scores = _domain_scores(texts, weights)
+        return [n, list(_softmax(scores @ calibration))]
 
     fields = [StructField("n_tokens", LongType()), StructField("posterior", ArrayType(DoubleType()))]
     return append_columns(docs, text, fields, predict, keep)
@@ -109,14 +139,15 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     ``labelled`` has ``text`` and ``domain``. ``copies`` is the rate rounded up
     or down by a fixed hash of ``key``, so that it is right on average.
     Without labelled rows every rate is 1. Null and empty texts have no tokens
-    and the rate of their even membership. Rows stay as they are, repeated
+    and the rate of a text that speaks for no domain. Rows stay as they are, repeated
     ones too; columns with the new names are replaced.
     """
     domains, weights = fit_domain_weights(labelled, text)
     if not domains:
         return docs.withColumns({"rate": F.lit(1.0), "copies": F.lit(1)})
-    members = checkpointed(docs.sparkSession, domain_posteriors(docs, weights, text, keep=[]))
+    calibration = calibrate(labelled, domains, weights, text)
+    members = checkpointed(docs.sparkSession, domain_posteriors(docs, weights, calibration, text, keep=[]))
     rate = fit_rates(members, domains, targets)
-    mixed = domain_posteriors(docs, weights, text).withColumn("rate", rate)
+    mixed = domain_posteriors(docs, weights, calibration, text).withColumn("rate", rate)
     chance = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)
     return mixed.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("posterior", "n_tokens")

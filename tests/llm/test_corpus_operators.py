@@ -179,8 +179,16 @@ def test_mixing_reaches_its_targets(spark):
     mixed = domain_mixing.mix_domains(docs, docs, targets)
     assert mixed.where("rate < 0").count() == 0 and mixed.columns == [*docs.columns, "rate", "copies"]
     domains, weights = domain_mixing.fit_domain_weights(docs)
-    members = domain_mixing.domain_posteriors(mixed, weights)
+    members = domain_mixing.domain_posteriors(mixed, weights, domain_mixing.calibrate(docs, domains, weights))
     tokens = members.agg(F.sum("n_tokens")).first()[0]
     for i, domain in enumerate(domains):  # the tokens expected of each domain, by soft membership
         share = members.agg(F.sum(F.col("n_tokens") * F.col("rate") * F.col("posterior")[i]) / tokens).first()[0]
         assert share == pytest.approx(targets[domain], abs=1e-3)
+
+
+def test_mixing_keeps_texts_that_no_word_marks(spark):
+    rows = [(i, " ".join([*words(30, i), *["bad"] * 3 * (i % 5 == 0)]), "plain" if i % 5 else "bad", "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("domain", F.col("lang"))
+    mixed = domain_mixing.mix_domains(docs, docs, {"plain": 0.99, "bad": 0.01})
+    kept = {r["domain"]: r["share"] for r in mixed.groupBy("domain").agg(F.avg((F.col("copies") > 0).cast("int")).alias("share")).collect()}
+    assert kept["plain"] > 0.98 and kept["bad"] < 0.2
