@@ -1,18 +1,16 @@
-"""Toxicity scores from two class-conditional language models.
-
-One model gives the likelihood of a text under toxic labelled rows, the
-other under ordinary ones; the score compares the two per word. Both are
-interpolated, discounted models in the manner of Kneser and Ney: a pair of
-words backs off to the single word, and a word backs off to counts that
-both classes share. The discount of an expression grows with the sampling
-noise of its shared count. As in their lower orders, what counts is in how
-many contexts an expression occurs, here texts, not how often one text
-repeats it. An expression that one class merely happens to
-have a few times more is thus given the shared probability and does not
-sway the comparison.
-
-Expressions are hashed into tables of fixed size, so the models stay small
-whatever the size of the corpus; the counts come from all labelled rows.
+"""Toxicity scores from the expressions of labelled texts.
+
+An expression is a word, or a word with the one before. It speaks for or
+against toxicity by the log ratio of its frequencies in toxic and in ordinary
+labelled texts, and the score of a text is the mean over its words. A pair
+that says nothing of its own backs off to its last word. What counts is how
+many texts hold an expression, not how often one text repeats it. Frequencies
+are discounted towards the one that both classes share, by as much as chance
+explains, so an expression that one class merely happens to have a few times
+more does not sway the score.
+
+Expressions are counted by their full 64-bit hashes in a table that grows with
+the labelled texts. The expressions of a text are joined to it.
 """
 
 from __future__ import annotations
@@ -22,100 +20,140 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
-from cadence.llm.text_arrays import NOT_ALPHANUMERIC, append_columns, bounded, buffer_of, mix, word_hashes
+from cadence.llm.joins import broadcast_if_small
+from cadence.llm.text_arrays import NOT_ALPHANUMERIC, bounded, buffer_of, mix, word_hashes
+from cadence.session import checkpointed
 
-#: Buckets for single words and, after them, for pairs of words.
-WORDS, PAIRS = 1 << 18, 1 << 17
 #: Standard deviations of a shared count that are put down to chance.
 NOISE = 3.0
 #: Bins of the per-word comparison from which the threshold is read.
 BINS = 4096
 _LOW, _HIGH = -2.0, 2.0
+#: Ratios are summed as whole multiples of 1 / UNIT, so that sums do not depend on their order.
+UNIT = 1 << 20
 
 
 def _expressions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of each word and of it with the word before, and the offsets of the texts in them."""
+    """Hashes of each word and of it with the word before, and the offsets of the texts in them."""
     words, offsets = word_hashes(*buffer_of(texts), NOT_ALPHANUMERIC)
     before = np.concatenate((np.zeros(1, np.uint64), words[:-1]))[: len(words)]
     before[offsets[:-1][np.diff(offsets) > 0]] = 0
     pairs = mix(before + words * np.uint64(0x9FB21C651E98DF25))
-    return (words >> np.uint64(64 - 18)).astype(np.int64), WORDS + (pairs >> np.uint64(64 - 17)).astype(np.int64), offsets
+    return words.view(np.int64), pairs.view(np.int64), offsets
 
 
 def expression_counts(docs: DataFrame, text: str, label: str) -> DataFrame:
-    """``(label, bucket, n)`` over all rows, for label 0 and 1: the number of texts that hold an expression."""
+    """``(expression, word, ordinary, toxic)``: the numbers of texts with label 0 and 1 that hold an expression.
+
+    ``word`` is the last word of a pair and null for single words. An
+    expression has several rows, whose numbers add up.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, WORDS + PAIRS), np.int64)
         for batch in bounded(batches):
             words, pairs, offsets = _expressions(batch.column(0))
-            side = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            text_of = np.repeat(np.arange(len(side)), np.diff(offsets))
-            for buckets in (words, pairs):
-                at, buckets = np.divmod(np.unique(text_of * total.shape[1] + buckets), total.shape[1])
-                total += np.bincount(side[at] * total.shape[1] + buckets, minlength=total.size).reshape(total.shape)
-        for side in (0, 1):
-            found = np.flatnonzero(total[side])
-            for at in range(0, len(found), 100_000):
-                part = found[at : at + 100_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), side, np.int32)), pa.array(part), pa.array(total[side][part])], ["label", "bucket", "n"]
-                )
-
-    return docs.select(text, F.col(label).cast("int")).mapInArrow(count, "label int, bucket long, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n"))
-
-
-def _log_ratio(ordinary: np.ndarray, toxic: np.ndarray, noise: float) -> np.ndarray:
-    """Log of the toxic over the ordinary probability of each bucket, both discounted towards the shared one."""
-    shared = (ordinary + toxic + 0.5) / (ordinary + toxic + 0.5).sum()
-    logs = []
-    for counts in (ordinary, toxic):
-        expected = max(counts.sum(), 1) * shared
-        apart = counts - expected
-        kept = np.sign(apart) * np.maximum(np.abs(apart) - 3 - noise * np.sqrt(expected), 0)
-        logs.append(np.log(expected + kept) - np.log(expected))
-    return logs[1] - logs[0]
+            if not len(words):
+                continue
+            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            text_of = np.repeat(np.arange(len(toxic)), np.diff(offsets))
+            for found in (words, pairs):
+                order = np.argsort(found, kind="stable")
+                ordered, at = found[order], text_of[order]
+                new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+                once = (new | np.concatenate(([True], at[1:] != at[:-1]))).astype(np.int64)  # each expression once a text
+                first = np.flatnonzero(new)
+                n, n_toxic = np.add.reduceat(once, first), np.add.reduceat(once * toxic[at], first)
+                last = pa.nulls(len(first), pa.int64()) if found is words else pa.array(words[order][first])
+                yield pa.RecordBatch.from_arrays([pa.array(ordered[first]), last, pa.array(n - n_toxic), pa.array(n_toxic)], ["expression", "word", "ordinary", "toxic"])
+
+    return docs.select(text, F.col(label).cast("int")).mapInArrow(count, "expression long, word long, ordinary long, toxic long")
+
+
+def _log_ratio(totals: dict[bool, tuple[int, int]], noise: float) -> Column:
+    """Log of the toxic over the ordinary frequency of a row, both discounted towards the shared one."""
+
+    def log(side: int) -> Column:
+        total = F.when(F.col("word").isNull(), float(totals[True][side])).otherwise(float(totals[False][side]))
+        both = F.when(F.col("word").isNull(), float(sum(totals[True]))).otherwise(float(sum(totals[False])))
+        expected = total * (F.col("ordinary") + F.col("toxic")) / both
+        apart = F.col(("ordinary", "toxic")[side]) - expected
+        kept = F.signum(apart) * F.greatest(F.abs(apart) - 3 - noise * F.sqrt(expected), F.lit(0.0))
+        return F.log1p(kept / expected)
+
+    return log(1) - log(0)
+
+
+def expression_weights(labelled: DataFrame, text: str, label: str, noise: float) -> DataFrame | None:
+    """``(expression, weight)`` of all expressions that say something; None without words of both classes.
+
+    A text's weights add up to the ratios of its words: a pair's weight
+    replaces that of its last word.
+    """
+    found = expression_counts(labelled, text, label)
+    single = F.col("word").isNull().alias("single")
+    totals = {r.single: (r.ordinary, r.toxic) for r in found.groupBy(single).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).collect()}
+    if not totals or not all(totals[True]):
+        return None
+    counts = found.groupBy("expression", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    ratios = counts.select("expression", "word", F.round(_log_ratio(totals, noise) * UNIT).cast("long").alias("weight")).where("weight != 0")
+    ratios = checkpointed(labelled.sparkSession, ratios)
+    words = ratios.where("word is null").select("expression", "weight")
+    backoff = words.select(F.col("expression").alias("word"), F.col("weight").alias("_backoff"))
+    pairs = ratios.where("word is not null").join(backoff, "word", "left")
+    return words.union(pairs.select("expression", F.col("weight") - F.coalesce("_backoff", F.lit(0))))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratio of each bucket, and the logistic curve that turns a text's mean ratio into a score."""
+    """The weights of expressions, and the logistic curve that turns a text's mean ratio into a score."""
 
-    ratios: np.ndarray
+    weights: DataFrame | None
     threshold: float
     slope: float
 
 
-def _mean_ratio(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    words, pairs, offsets = _expressions(texts)
-    each = np.where(ratios[pairs] != 0, ratios[pairs], ratios[words])  # back off where the pair says nothing of its own
-    sums = np.concatenate(([0.0], np.cumsum(each, dtype=np.float64)))
-    return (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
+def _with_mean_ratio(docs: DataFrame, text: str, weights: DataFrame) -> DataFrame:
+    """``docs`` with ``_ratio``, the mean ratio of the words of ``text``, 0 without words.
+
+    Rows are known by two hashes of their text. Copies add to the sum of
+    weights and to that of words alike, so the mean stays the same.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, 2):
+            words, pairs, offsets = _expressions(batch.column(2))
+            text_of = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            for found, n in ((words, 1), (pairs, 0)):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(text_of)), batch.column(1).take(pa.array(text_of)), pa.array(found), pa.array(np.full(len(found), n, np.int32))],
+                    ["_a", "_b", "expression", "words"],
+                )
+
+    keys = {"_a": F.xxhash64(text), "_b": F.xxhash64(F.lit(1), text)}
+    spelled = docs.select(*[key.alias(name) for name, key in keys.items()], text).mapInArrow(spell, "_a long, _b long, expression long, words int")
+    ratio = F.coalesce(F.sum("weight"), F.lit(0)) / F.sum("words") / UNIT
+    means = checkpointed(docs.sparkSession, spelled.join(broadcast_if_small(weights), "expression", "left").groupBy("_a", "_b").agg(ratio.alias("_ratio")))
+    return docs.withColumns(keys).join(broadcast_if_small(means), ["_a", "_b"], "left").drop("_a", "_b").fillna(0.0, "_ratio")
 
 
 def fit_toxicity_model(docs: DataFrame, text: str = "text", label: str = "toxic", noise: float = NOISE) -> ToxicityModel:
     """Learn from all rows of ``docs`` whose label is 0 or 1; a null text counts as empty.
 
-    The first pass counts expressions, the second finds the mean ratio above
-    which most labels are right. The driver gets the tables of fixed size
-    and a histogram of ``BINS`` bins, never rows. Without rows of both
-    classes, every text scores the same, below one half.
+    The first passes count expressions, the last finds the mean ratio above
+    which most labels are right. The driver gets totals and a histogram of
+    ``BINS`` bins, never rows. Without rows of both classes, every text scores
+    the same, below one half.
     """
     labelled = docs.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    table = np.zeros((2, WORDS + PAIRS))
-    counts = expression_counts(labelled, "text", "label").toPandas()
-    table[counts["label"].to_numpy(np.int64), counts["bucket"].to_numpy(np.int64)] = counts["n"].to_numpy()
-    if not table.any(axis=1).all():
-        return ToxicityModel(np.zeros(WORDS + PAIRS, np.float32), 1.0, 1.0)
-    ratios = np.concatenate([_log_ratio(*table[:, part], noise) for part in (slice(0, WORDS), slice(WORDS, None))]).astype(np.float32)
-
-    field = StructField("ratio", DoubleType())
-    means = append_columns(labelled, "text", [field], lambda texts: [_mean_ratio(texts, ratios)], ["label"])
-    spot = F.greatest(F.lit(0), F.least(F.lit(BINS - 1), F.floor((F.col("ratio") - _LOW) / (_HIGH - _LOW) * BINS)))
+    weights = expression_weights(labelled, "text", "label", noise)
+    if weights is None:
+        return ToxicityModel(None, 1.0, 1.0)
+
+    means = _with_mean_ratio(labelled, "text", weights)
+    spot = F.greatest(F.lit(0), F.least(F.lit(BINS - 1), F.floor((F.col("_ratio") - _LOW) / (_HIGH - _LOW) * BINS)))
     binned = means.groupBy("label", spot.cast("int").alias("bin")).count().toPandas()
     bins = np.zeros((2, BINS))
     bins[binned["label"].to_numpy(np.int64), binned["bin"].to_numpy(np.int64)] = binned["count"].to_numpy()
@@ -124,7 +162,7 @@ def fit_toxicity_model(docs: DataFrame, text: str = "text", label: str = "toxic"
     threshold = _LOW + (_HIGH - _LOW) * (best[0] + best[-1]) / 2 / BINS
     middle = _LOW + (_HIGH - _LOW) * (np.arange(BINS) + 0.5) / BINS
     apart = (bins[1] @ middle) / max(bins[1].sum(), 1) - (bins[0] @ middle) / max(bins[0].sum(), 1)
-    return ToxicityModel(ratios, float(threshold), float(8 / max(apart, 1e-3)))
+    return ToxicityModel(weights, float(threshold), float(8 / max(apart, 1e-3)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -133,8 +171,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     A null or empty text has no words and scores as neutral wording does.
     Rows stay as they are; a column named ``toxicity`` is replaced.
     """
-
-    def score(texts: pa.Array) -> list:
-        return [1 / (1 + np.exp(-np.clip(model.slope * (_mean_ratio(texts, model.ratios) - model.threshold), -50, 50)))]
-
-    return append_columns(docs, text, [StructField("toxicity", DoubleType())], score, keep)
+    kept = [c for c in (docs.columns if keep is None else keep) if c != "toxicity"]
+    rated = docs.withColumn("_ratio", F.lit(0.0)) if model.weights is None else _with_mean_ratio(docs, text, model.weights)
+    above = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), model.slope * (F.col("_ratio") - model.threshold)))
+    return rated.select(*kept, (1 / (1 + F.exp(-above))).alias("toxicity"))

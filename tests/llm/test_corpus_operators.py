@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.llm import chat_windows, decontamination, domain_mixing, hash_forest, language_id, license_scan, secret_scan, similar_documents, token_counts, toxicity
+from cadence.llm.joins import broadcast_if_small
 from cadence.llm.link_components import link_components
 
 DOCS = "doc_id long, text string, lang string, toxicity string"
@@ -165,6 +166,23 @@ def test_models_on_held_out_rows(spark, data_dir):
     assert right[0] > 0.97 and right[1] > 0.7
 
 
+def test_expressions_are_told_apart_by_their_full_hashes(spark, monkeypatch):
+    ordinary = [" ".join(f"w{i * 3000 + j}" for j in range(3000)) for i in range(200)]  # 600,000 words, each once
+    rows = [(text, 0) for text in ordinary] + [(f"bad{i % 50} thing{i}", 1) for i in range(1000)]
+    found = toxicity.expression_counts(spark.createDataFrame(rows, "text string, toxic int"), "text", "toxic")
+    assert found.where("word is null").select("expression").distinct().count() == 600_000 + 50 + 1000
+
+    rows = [("calm words here", 0), ("calm river", 0), ("vile words here", 1), ("vile river", 1), ("", 0), (None, 0)] * 40
+    docs = spark.createDataFrame(rows, "text string, toxic int")
+    scores = []
+    for most in (2_000_000, 0):  # a broadcast table and a shuffled one
+        monkeypatch.setattr(toxicity, "broadcast_if_small", lambda df, most=most: broadcast_if_small(df, most))
+        scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs)).collect()
+        assert len(scored) == len(rows) and all((r.toxicity >= 0.5) == (r.toxic == 1) for r in scored)
+        scores.append(sorted((r.text or "", r.toxicity) for r in scored))
+    assert scores[0] == scores[1]
+
+
 def test_models_without_rows_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None, "clash"), (2, None, None, None), (3, "123 !", None, None)], DOCS)
     assert {r.lang_pred for r in language_id.identify(docs, language_id.fit_language_model(docs)).collect()} == {"und"}
