@@ -6,12 +6,16 @@ decoded, and what comes out is a new layer, until nothing new appears. Every
 layer knows which characters of the one above each of its characters came
 from, so a finding is reported as a span of the original text. Layers seen
 before are not followed again.
+
+Base64 may be wrapped over several lines, and may be joined to a path or a
+name by a slash, hyphen or underscore.
 """
 
 from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import lzma
 import re
 import zlib
@@ -34,7 +38,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#x[0-9A-Fa-f]{1,6};|&#[0-9]{1,7};")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2})?")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*(?:={1,2})?")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
+#: Characters of a base64 passage at least, and bytes of compressed data read at once.
+SHORTEST, PIECE = 16, 1 << 12
 
 Span = tuple[str, int, int]
 ToParent = Callable[[int, int], tuple[int, int]]
@@ -88,40 +95,132 @@ def _unescaped(text: str, pattern: re.Pattern, decode: Callable[[str], str]) ->
     return "".join(pieces), lambda a, b: (one(a)[0], one(b - 1)[1])
 
 
-def _decompress(data: bytes, most: int) -> tuple[bytes, bool] | None:
-    """The content of compressed data, up to ``most`` bytes, and whether that is all; None for other data."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
-        reader = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        reader = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        out = reader.decompress(data, max(most, 1))
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    return out, reader.eof or len(out) < most
+def _reader(head: bytes):
+    """A decompressor for data that begins with ``head``; None if it is not compressed."""
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and len(head) > 2 and int.from_bytes(head[:2], "big") % 31 == 0:
+        return zlib.decompressobj(47)
+    if head[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if head[:6] == b"\xfd7zXZ\x00" else None
 
 
-def _from_base64(passage: str, most: int) -> tuple[str, bool, bool] | None:
-    """The text in a base64 passage, whether it was compressed, and whether it is complete; None if it holds no text."""
-    body = passage.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        body = body[:-1]
-    data, packed, complete = base64.b64decode(body + "=" * (-len(body) % 4)), False, True
-    while (inner := _decompress(data, most)) is not None:
-        data, complete = inner[0], complete and inner[1]
+def _decompress(data: bytes, most: int) -> tuple[bytes, bool] | None:
+    """The content of all members of compressed data, up to ``most`` bytes, and whether that is all; None for other data."""
+    at, size, out = 0, 0, []
+    while (reader := _reader(data[at : at + 6])) is not None:
+        while not reader.eof:
+            piece = data[at : at + PIECE]
+            if not piece or size >= max(most, 1):
+                # two bytes are a weak sign of compression, so without any content this is other data
+                return (b"".join(out), False) if size or data[:1] != b"\x78" else None
+            try:
+                out.append(reader.decompress(piece, max(most, 1) - size))
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                return (b"".join(out), False) if size and data[:1] != b"\x78" else None
+            size += len(out[-1])
+            at += len(piece) - len(reader.unused_data)
+    return (b"".join(out), True) if at else None
+
+
+def _readable(data: bytes, most: int) -> tuple[str, bool, bool] | None:
+    """The text in ``data``, whether it was compressed, and whether it is complete; None if it holds no text."""
+    packed, complete = False, True
+    while complete and (inner := _decompress(data, most)) is not None:
+        data, complete = inner
         packed = True
-        if not complete:
-            break
     try:
-        text = data.decode()
+        text = codecs.utf_8_decode(data, "strict", complete)[0]
     except UnicodeDecodeError:
         return ("", packed, False) if packed and not complete else None
     readable = sum(c.isprintable() or c in "\t\r\n" for c in text)
-    return (text, packed, complete) if text and readable >= 0.95 * len(text) else None
+    if text and readable >= 0.95 * len(text):
+        return text, packed, complete
+    return None if complete else ("", packed, False)
+
+
+def _from_base64(run: str, first: int, most: int) -> tuple[int, int, str, bool, bool] | None:
+    """Start and end of the first passage of ``run`` that holds text, and what ``_readable`` says of it.
+
+    A passage begins with the run or after a sign that can join it to a name,
+    among the ``first`` characters, and ends with the run or before such a sign.
+    """
+    body = run.rstrip("=")
+    signs = [i for i, c in enumerate(body) if c in "/_-"]
+    plain = body.replace("-", "+").replace("_", "/")
+    decoded: dict[int, bytes] = {}
+    dead = [0] * 4  # for each alignment, where the last attempt met what is no text
+    for start in [0, *(i + 1 for i in signs if i < first)]:
+        shift = start % 4
+        if len(body) - start < SHORTEST:
+            break
+        if start < dead[shift]:
+            continue
+        if shift not in decoded:
+            whole = plain[shift : len(plain) - ((len(plain) - shift) % 4 == 1)]
+            decoded[shift] = base64.b64decode(whole + "=" * (-len(whole) % 4))
+        data, at = decoded[shift], start // 4 * 3
+        if _reader(data[at : at + 6]) is None:
+            try:
+                codecs.utf_8_decode(data[at : at + 12], "strict", False)
+                codecs.utf_8_decode(memoryview(data)[at:], "strict", True)
+            except UnicodeDecodeError as error:
+                if error.start < 11:
+                    continue
+                dead[shift] = start + error.start * 4 // 3
+                k = bisect_right(signs, dead[shift] + 1) - 1
+                if k < 0 or signs[k] - start < SHORTEST:
+                    continue
+                if (out := _readable(data[at : at + (signs[k] - start) * 3 // 4], most)) is not None:
+                    return start, signs[k], *out
+                continue
+        if (out := _readable(data[at:], most)) is not None:
+            return start, len(run), *out
+    return None
+
+
+def _wrapped(lines: list[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+    """Lines that can belong to one passage: all as long as the one before, but for the first and a shorter last one."""
+    group: list[tuple[int, str]] = []
+    for line in lines:
+        if len(group) > 1 and (len(group[-1][1]) < len(group[-2][1]) or len(line[1].rstrip("=")) > len(group[-1][1])):
+            yield group
+            group = []
+        group.append(line)
+    yield group
+
+
+def _decoded(text: str, most: int) -> Iterator[tuple[int, int, str, bool, ToParent]]:
+    """Base64 passages of ``text``: start, end, content, whether it is complete, and the way back."""
+    for m in _BASE64.finditer(text):
+        for group in _wrapped([(m.start() + line.start(), line[0]) for line in _LINE.finditer(m[0])]):
+            n = len(group)
+            tries = [group, group[:-1], group[1:], group[1:-1]] if n > 1 else []
+            for lines in [t for t in tries if len(t) > 1]:
+                if (found := _passage(lines, most)) is not None:
+                    yield found
+                    group = [line for line in group if not lines[0][0] <= line[0] <= lines[-1][0]]
+                    break
+            for line in group:
+                if len(line[1].rstrip("=")) >= SHORTEST and (found := _passage([line], most)) is not None:
+                    yield found
+
+
+def _passage(lines: list[tuple[int, str]], most: int) -> tuple[int, int, str, bool, ToParent] | None:
+    if (out := _from_base64("".join(line for _, line in lines), len(lines[0][1]), most)) is None:
+        return None
+    start, end, plain, packed, complete = out
+    begins = [0]
+    for _, line in lines[:-1]:
+        begins.append(begins[-1] + len(line))
+
+    def place(i: int) -> int:
+        k = bisect_right(begins, i) - 1
+        return lines[k][0] + i - begins[k]
+
+    a, b = place(start), place(end - 1) + 1
+    if packed or not plain.isascii():
+        return a, b, plain, complete, lambda s, e: (a, b)
+    return a, b, plain, complete, lambda s, e: (place(start + s * 4 // 3), place(min(end, start - (-e * 4 // 3)) - 1) + 1)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -145,15 +244,11 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
             inner.append(_unescaped(layer, _URL, lambda run: bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")))
         if "\\" in layer or "&#" in layer:
             inner.append(_unescaped(layer, _UNICODE, _unescape_unicode))
-        for m in _BASE64.finditer(layer):
-            if (out := _from_base64(m[0], left)) is None:
-                continue
-            plain, packed, complete = out
+        for a, b, plain, complete, back in _decoded(layer, left):
             if not complete:
-                found.add(("opaque", *origin(m.start(), m.end())))
-            exact = not packed and plain.isascii()
-            a, b = m.span()
-            inner.append((plain, (lambda s, e, a=a, b=b: (a + s * 4 // 3, min(b, a - (-e * 4 // 3)))) if exact else (lambda s, e, a=a, b=b: (a, b))))
+                found.add(("opaque", *origin(a, b)))
+            if plain:
+                inner.append((plain, back))
         for child in filter(None, inner):
             if hash(child[0]) in seen:
                 continue

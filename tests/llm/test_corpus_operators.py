@@ -83,6 +83,31 @@ def test_secrets_are_found_in_nested_layers():
     assert any(kind == "opaque" for kind, _, _ in secret_scan.find_secrets(bomb)[1])
 
 
+def test_secrets_in_wrapped_joined_and_packed_base64():
+    secret = "password=hunter22hunter22"  # made up for the test, as are all texts around it
+    plain = "x" * 40 + " " + secret + " " + "y" * 90
+    lines = re.findall(".{1,64}", base64.b64encode(plain.encode()).decode())
+    for before, after in (("", ""), ("Content: ", "\nRegards\nJo"), ("a-first-line-of-its-own\n", " end")):
+        for line_break in ("\n", "\r\n  "):
+            text = before + line_break.join(lines) + after
+            ((kind, a, b),) = secret_scan.find_secrets(text)[1]
+            joined = re.sub(r"\s", "", text[a:b])
+            assert kind == "assign" and line_break in text[a:b] and len(joined) <= len(secret) * 4 / 3 + 3
+
+    code = base64.urlsafe_b64encode(secret.encode()).decode().rstrip("=")
+    for text in (f"https://h.example/{code}", f"https://h.example/some/{code}/download", f"key-{code}", f"my_key_{code}"):
+        ((kind, a, b),) = secret_scan.find_secrets(text)[1]
+        assert kind == "assign" and a == text.index(code) and b >= a + len(code)
+
+    noise = " ".join(words(400, 1))
+    members = gzip.compress(b"nothing here ") + gzip.compress(secret.encode())
+    packed = base64.b64encode(gzip.compress(f"{noise} {secret}".encode())).decode()
+    wrapped = "\n".join(re.findall(".{1,76}", packed))
+    assert [s[0] for s in secret_scan.find_secrets(base64.b64encode(members).decode())[1]] == ["assign"]
+    assert secret_scan.find_secrets(wrapped)[1] == [("assign", 0, len(wrapped))]
+    assert ("opaque", 0, 400) in secret_scan.find_secrets(packed[:400])[1]
+
+
 def test_redaction_keeps_rows_and_clean_text(spark):
     docs = spark.createDataFrame([(1, "a token: abcdef123 b", "en", "x"), (2, None, None, None), (3, "clean", "en", "x")], DOCS)
     assert [r.text for r in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()] == ["a [REDACTED] b", None, "clean"]
