@@ -3,14 +3,17 @@
 A classifier learned from labelled documents gives each document a soft
 membership in every domain. A document is then to be used at some rate of 0
 or more, such that the expected tokens of each domain match the targets. The
-rates solve a nonnegative least-squares problem by projected gradient steps
-from rate 1. A step needs only the domains' current totals, one number for
-each domain, so the rates of all documents are fitted in parallel and
-nothing but those totals reaches the driver.
+rates solve a nonnegative least-squares problem and stay as close to 1 as the
+targets allow. Such a rate is 1 less a weighted sum of the memberships, or 0
+where that is negative, so only one weight for each domain has to be found.
+Newton steps find them from sums over the documents that are still used. The
+rates of all documents are fitted in parallel and nothing but those sums
+reaches the driver.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +30,10 @@ BUCKETS = 1 << 17
 CALIBRATION_ROWS = 20_000
 #: How far apart class counts must be, in standard deviations, to speak for a domain.
 NOISE = 3.0
-#: Projected gradient steps at most, and the relative error at which they end.
-STEPS, CLOSE = 25, 1e-4
+#: Share of all tokens by which the domains' totals may miss the targets.
+CLOSE = 1e-4
+#: Weight of the squared domain weights, which keeps them finite when a target can't be reached.
+RIDGE = 1e-8
 
 
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,23 +119,42 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float])
     """The rate of a row as an expression over ``posterior``, fitted to all rows' ``n_tokens`` and ``posterior``.
 
     ``targets`` are the domains' shares of the present number of tokens;
-    domains without one get 0. A target that no document can serve stays
-    unmet.
+    domains without one get 0. Targets that no rates can reach are met as
+    closely as possible, and a warning names them.
     """
     k = len(domains)
     p = [F.element_at("posterior", i + 1) for i in range(k)]
-    moments = members.agg(*[F.coalesce(F.sum(F.col("n_tokens") * p[i] * p[j]), F.lit(0.0)) for i in range(k) for j in range(k)], F.coalesce(F.sum("n_tokens"), F.lit(0)))
-    *gram, total = moments.first()
-    scale = np.linalg.pinv(np.array(gram, float).reshape(k, k) + 1e-9 * max(total, 1) * np.eye(k))
-    wanted = np.array([targets.get(d, 0.0) for d in domains]) * total
-    rate = F.lit(1.0)
-    for _ in range(STEPS):
-        now = np.array(members.agg(*[F.coalesce(F.sum(F.col("n_tokens") * rate * x), F.lit(0.0)) for x in p]).first(), float)
-        if np.abs(now - wanted).sum() <= CLOSE * max(total, 1):
+    wanted = np.array([targets.get(d, 0.0) for d in domains])
+    total = float(members.agg(F.sum("n_tokens")).first()[0] or 0)
+    if not total:
+        return F.lit(1.0)
+
+    def rate_of(weights: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) - sum((F.lit(float(w)) * x for w, x in zip(weights, p, strict=True)), F.lit(0.0)))
+
+    def at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The convex function that the weights minimise, its first and second derivatives, and the domains' shares."""
+        rows = members.select("n_tokens", "posterior", rate_of(weights).alias("rate"))
+        used = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        sums = [F.sum(F.col("n_tokens") * F.col("rate") * F.col("rate")), *[F.sum(F.col("n_tokens") * F.col("rate") * x) for x in p]]
+        squares, *rest = np.array(rows.agg(*sums, *[F.sum(used * x * y) for x in p for y in p]).first(), float) / total
+        now, gram = np.array(rest[:k]), np.array(rest[k:]).reshape(k, k)
+        return squares / 2 + weights @ wanted + RIDGE / 2 * weights @ weights, wanted - now + RIDGE * weights, gram + RIDGE * np.eye(k), now
+
+    weights = np.zeros(k)
+    value, slope, curvature, now = at(weights)
+    while np.abs(slope).sum() > CLOSE:
+        step, size = np.linalg.solve(curvature, slope), 1.0
+        while (new := at(weights - size * step))[0] > value - 1e-4 * size * (slope @ step) and size > 1e-9:
+            size /= 2
+        if new[0] >= value:  # as exact as the sums are
             break
-        step = scale @ (now - wanted)
-        rate = F.greatest(F.lit(0.0), rate - sum((F.lit(float(g)) * x for g, x in zip(step, p, strict=True)), F.lit(0.0)))
-    return rate
+        weights = weights - size * step
+        value, slope, curvature, now = new
+    missed = [f"{d} {x:.4f} instead of {y:.4f}" for d, x, y in zip(domains, now, wanted, strict=True) if abs(x - y) > 2 * CLOSE]
+    if missed:
+        warnings.warn("shares of tokens that can't be reached: " + ", ".join(missed), stacklevel=2)
+    return rate_of(weights)
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str = "doc_id", text: str = "text") -> DataFrame:

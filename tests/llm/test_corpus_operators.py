@@ -229,6 +229,24 @@ def test_mixing_reaches_its_targets(spark):
         assert share == pytest.approx(targets[domain], abs=1e-3)
 
 
+def test_rates_reach_small_shares_with_soft_memberships(spark):
+    rng, rows = np.random.default_rng(3), []
+    for own, n in enumerate((1600, 1800, 450)):
+        for sure in rng.beta(9, 1, n):
+            rest = rng.uniform(0, 1 - sure)
+            rows.append((100, [float(x) for x in np.roll([sure, rest, 1 - sure - rest], own)]))
+    members = spark.createDataFrame(rows, "n_tokens long, posterior array<double>").coalesce(4).cache()
+    domains, targets = ["ordinary", "poor", "toxic"], {"ordinary": 0.97, "poor": 0.02, "toxic": 0.01}
+
+    def shares(rate):
+        return np.array(members.agg(*[F.sum(F.col("n_tokens") * rate * F.col("posterior")[i]) for i in range(3)]).first()) / (100 * len(rows))
+
+    assert np.abs(shares(domain_mixing.fit_rates(members, domains, targets)) - [0.97, 0.02, 0.01]).max() < 2e-4
+    members = members.where("posterior[0] < 0.9 and posterior[2] > 0.05")  # every row has some of the domain that is to get none
+    with pytest.warns(UserWarning, match="toxic"):
+        domain_mixing.fit_rates(members, domains, {"ordinary": 1.0})
+
+
 def test_mixing_keeps_texts_that_no_word_marks(spark):
     rows = [(i, " ".join([*words(30, i), *["bad"] * 3 * (i % 5 == 0)]), "plain" if i % 5 else "bad", "x") for i in range(400)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("domain", F.col("lang"))
