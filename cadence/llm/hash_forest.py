@@ -31,7 +31,7 @@ def _forest_search(k: int, trees: int, candidates: int):
     def search(table: pa.Table) -> pa.Table:
         ids, asks = table["id"].to_numpy(), table["asks"].to_numpy()
         vectors = table["vector"].combine_chunks().values.to_numpy().astype(np.float64).reshape(len(ids), -1)
-        order = np.argsort(ids, kind="stable")
+        order = np.lexsort((asks, ids))
         order = order[np.concatenate((asks[order][1:] != asks[order][:-1], [True])) | np.concatenate((ids[order][1:] != ids[order][:-1], [True]))]
         rows, queries = order[~asks[order]], order[asks[order]]
         out = {"query": [], "id": [], "score": []}

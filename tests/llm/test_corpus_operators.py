@@ -8,6 +8,7 @@ import re
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,6 +181,14 @@ def test_odd_vectors_take_no_part(spark):
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(0, 1, 1, 1.0), (0, 2, 6, 1.0)]
 
 
+def test_repeated_queries_and_rows_count_once():
+    ids, asks = [1, 1, 1, 1, 2, 2, 3], [False, True, False, True, False, False, True]
+    vectors = [[1.0, float(i)] for i in ids]
+    table = pa.table({"id": pa.array(ids, pa.int64()), "asks": asks, "vector": pa.array(vectors, pa.list_(pa.float64()))})
+    found = hash_forest._forest_search(5, 4, 100)(table).to_pydict()
+    assert sorted(zip(found["query"], found["id"], strict=True)) == [(1, 2), (3, 1), (3, 2)]
+
+
 def test_models_on_held_out_rows(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     train, rest = docs.where("doc_id % 5 != 0"), docs.where("doc_id % 5 = 0")
