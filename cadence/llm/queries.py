@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, hash_forest, language_id, license_scan, secret_scan, similar_documents, token_counts, toxicity
+from cadence.llm import decontamination, hash_forest, language_id, license_scan, secret_scan, sharding, similar_documents, token_counts, toxicity
 from cadence.llm.joins import broadcast_if_small, held_out
 
 
@@ -77,3 +77,11 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """The shard and slot of every document; shards have nearly the same number of bytes."""
+    dealt = sharding.shard_documents(_table(spark, folder, "documents"), shards)
+    return dealt.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
