@@ -15,12 +15,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cadence.plans import batch, forecasts, incident_tables, incidents, quality, trading
+from cadence.plans import batch, forecasts, incident_tables, incidents, places, quality, trading
 from cadence.sources import adjacency
 from cadence.streaming import bars as stream_bars
 from cadence.streaming import incidents as stream_incidents
 
-MODULES = [incidents, incident_tables, forecasts, trading, quality, batch, adjacency, stream_incidents, stream_bars]
+MODULES = [incidents, incident_tables, forecasts, places, trading, quality, batch, adjacency, stream_incidents, stream_bars]
 # Helpers with the same leading parameters that are not queries.
 HELPERS = {"run_key", "run_counts", "delivery_stream", "incident_stream", "incident_batch_run_in", "trading_batch_run_in"}
 

@@ -32,3 +32,10 @@ def period_of(c: Column | str, size: int = 10) -> Column:
 def hour_window(c: Column | str) -> Column:
     """Start of the tumbling one-hour window holding a timestamp."""
     return F.date_trunc("hour", _col(c))
+
+
+def wall_seconds(c: Column | str) -> Column:
+    """Seconds from 1970 to a ``TIMESTAMP_NTZ`` by the clock on the wall; no time zone shifts it."""
+    t = _col(c)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
