@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadence.functions import calendar as cal
 from cadence.functions import parse as P
 from cadence.operators.near_repeats import followers
+from cadence.session import checkpointed
 from cadence.sources.adjacency import normalize_edges
 from cadence.sources.incidents import incident_view
 from cadence.sources.tables import read_beat_adjacency, read_incident_reports
@@ -26,7 +27,7 @@ def near_repeat_violence_of(raw: DataFrame, distance: int = NEAR_FEET, seconds:
         "id", F.col("violent_class").alias("kind"), F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"), cal.wall_seconds("ts").alias("t")
     ).dropna()
     # One pass over the latest versions serves the counts and both sides of the join.
-    events = events.persist()
+    events = checkpointed(raw.sparkSession, events)
     pairs = followers(events, distance, seconds).groupBy("kind").agg(F.count("*").alias("n_followed"), F.sum("n").alias("n_pairs"))
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
     return events.groupBy("kind").agg(F.count("*").alias("n")).join(pairs, "kind", "left").select(
@@ -42,7 +43,7 @@ def violence_hotspots_of(raw: DataFrame, size: int = HOTSPOT_FEET, years: tuple[
     counted = (F.col("violent_class") != P.NON_VIOLENT) & F.col("year").between(*years)
     located = view.where(F.col("x_coordinate").isNotNull() & F.col("y_coordinate").isNotNull())
     cells = located.groupBy(cell("x_coordinate").alias("cell_x"), cell("y_coordinate").alias("cell_y")).agg(F.count_if(counted).alias("n"))
-    cells = cells.persist()  # one row per map cell
+    cells = checkpointed(raw.sparkSession, cells)  # one row per map cell
     total = cells.agg(F.count("*").cast("double").alias("cells"), F.avg("n").alias("m"), F.stddev_pop("n").alias("s"))
     around = lambda c: F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(c)
     sent = cells.select(around("cell_x"), "cell_y", "n").select("cell_x", around("cell_y"), "n")
@@ -58,7 +59,8 @@ def beat_borders_of(raw: DataFrame, edges: DataFrame, size: int = BORDER_FEET) -
     cell = lambda c: F.floor(F.col(c) / size).cast("int")
     counts = view.groupBy(cell("x_coordinate").alias("cx"), cell("y_coordinate").alias("cy"), "beat").agg(F.count("*").alias("n"))
     # Of equal counts, the beat that is smaller as text owns the cell.
-    owned = counts.groupBy("cx", "cy").agg(F.min(F.struct((-F.col("n")).alias("n"), "beat")).alias("best")).select("cx", "cy", F.col("best.beat").alias("beat")).persist()
+    owned = counts.groupBy("cx", "cy").agg(F.min(F.struct((-F.col("n")).alias("n"), "beat")).alias("best")).select("cx", "cy", F.col("best.beat").alias("beat"))
+    owned = checkpointed(raw.sparkSession, owned)
     step = F.explode(F.array(F.struct(F.lit(1).alias("x"), F.lit(0).alias("y")), F.struct(F.lit(0).alias("x"), F.lit(1).alias("y"))))
     sides = owned.select("cx", "cy", F.col("beat").alias("a"), step.alias("to")).select((F.col("cx") + F.col("to.x")).alias("cx"), (F.col("cy") + F.col("to.y")).alias("cy"), "a")
     touching = sides.join(owned, ["cx", "cy"]).where(F.col("a") != F.col("beat"))

@@ -41,18 +41,19 @@ def history_of(bars: DataFrame) -> DataFrame:
     return history_features(bars.select("trade_id", "bar_num", "profit"))
 
 
-def bar_history_features_of(bars: DataFrame) -> DataFrame:
+def bar_history_features_of(bars: DataFrame, known_profit: bool = True) -> DataFrame:
     """Model rows: bars of period >= 2 with their history features.
 
     A trade-period missing one of its three tail bars, or whose history has
     no profit, gives no rows; so does a bar with a null in any column the
     model or the folds use (profit, date, history features, and every
     opaque feature, NaN counted as missing). ``direction`` is not used and
-    may be null.
+    may be null. Without ``known_profit``, bars whose own profit is unknown
+    stay, as they can still be predicted.
     """
     feats = history_of(bars)
     rows = bars.where(F.col("period") >= 2).join(feats, ["trade_id", "period"], "inner")
-    used = ["profit", "date", *MODEL_FEATURES]
+    used = [*(["profit"] if known_profit else []), "date", *MODEL_FEATURES]
     return rows.dropna(subset=used).select(
         "trade_id", "bar_num", "ts", "date", "period", "profit", "direction",
         "weighted_avg", "lag1", "lag2", "lag3", *FEATURE_COLUMNS,
