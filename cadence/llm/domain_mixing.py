@@ -6,9 +6,10 @@ or more, such that the expected tokens of each domain match the targets. The
 rates solve a nonnegative least-squares problem and stay as close to 1 as the
 targets allow. Such a rate is 1 less a weighted sum of the memberships, or 0
 where that is negative, so only one weight for each domain has to be found.
-Newton steps find them from sums over the documents that are still used. The
-rates of all documents are fitted in parallel and nothing but those sums
-reaches the driver.
+Projected gradient steps, scaled by the curvature, find them within bounds from
+sums over the documents that are still used. The bounds keep a target that few
+documents could meet from emptying the corpus. The rates of all documents are
+fitted in parallel and nothing but those sums reaches the driver.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ CALIBRATION_ROWS = 20_000
 NOISE = 3.0
 #: Share of all tokens by which the domains' totals may miss the targets.
 CLOSE = 1e-4
-#: Weight of the squared domain weights, which keeps them finite when a target can't be reached.
+#: Weight of the squared domain weights, which tells equally good ones apart.
 RIDGE = 1e-8
+#: The greatest weight of a domain. It bounds what a target may cost: a text
+#: that belongs to an unwanted domain by a tenth keeps most of its rate.
+MOST = 3.0
 
 
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +123,8 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float])
     """The rate of a row as an expression over ``posterior``, fitted to all rows' ``n_tokens`` and ``posterior``.
 
     ``targets`` are the domains' shares of the present number of tokens;
-    domains without one get 0. Targets that no rates can reach are met as
-    closely as possible, and a warning names them.
+    domains without one get 0. Targets that no rates within the bounds can reach
+    are met as closely as possible, and a warning names them.
     """
     k = len(domains)
     p = [F.element_at("posterior", i + 1) for i in range(k)]
@@ -143,17 +147,25 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float])
 
     weights = np.zeros(k)
     value, slope, curvature, now = at(weights)
-    while np.abs(slope).sum() > CLOSE:
-        step, size = np.linalg.solve(curvature, slope), 1.0
-        while (new := at(weights - size * step))[0] > value - 1e-4 * size * (slope @ step) and size > 1e-9:
+    while True:
+        free = np.where(slope > 0, weights > -MOST, weights < MOST)  # the bounds hold the other weights
+        if np.abs(slope[free]).sum() <= CLOSE:
+            break
+        step, size = np.zeros(k), 1.0
+        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], slope[free])
+        while True:
+            tried = np.clip(weights - size * step, -MOST, MOST)
+            new = at(tried)
+            if new[0] <= value - 1e-4 * (slope @ (weights - tried)) or size < 1e-9:
+                break
             size /= 2
         if new[0] >= value:  # as exact as the sums are
             break
-        weights = weights - size * step
+        weights = tried
         value, slope, curvature, now = new
     missed = [f"{d} {x:.4f} instead of {y:.4f}" for d, x, y in zip(domains, now, wanted, strict=True) if abs(x - y) > 2 * CLOSE]
     if missed:
-        warnings.warn("shares of tokens that can't be reached: " + ", ".join(missed), stacklevel=2)
+        warnings.warn("shares of tokens that are missed: " + ", ".join(missed), stacklevel=2)
     return rate_of(weights)
 
 

@@ -29,6 +29,8 @@ from cadence.llm.text_arrays import LOWER, NOT_ALPHANUMERIC, PIECE, append_colum
 BUCKETS = 1 << 14
 #: The language given to texts without any letter.
 UNDETERMINED = "und"
+#: Weights are whole numbers of this fraction, so that sums don't depend on the order of their parts.
+UNIT = 1 / (1 << 16)
 
 _FOLDED = np.where(NOT_ALPHANUMERIC, 0x20, LOWER).astype(np.uint32)
 _FOLDED[0x30:0x3A] = 0x20  # digits say nothing about the language
@@ -41,6 +43,14 @@ def _trigrams(piece: np.ndarray) -> np.ndarray:
     return ((code * np.uint32(2654435761)) >> np.uint32(32 - 14)).astype(np.int64)
 
 
+def _apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with two spaces after each, so that no trigram reaches into the next text."""
+    counts = np.diff(offsets)
+    spaced = np.full(len(data) + 2 * len(counts), 0x20, np.uint8)
+    spaced[np.arange(len(data)) + 2 * np.repeat(np.arange(len(counts)), counts)] = data
+    return spaced, offsets + 2 * np.arange(len(offsets))
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Bucket, usefulness and text number of each place, a bounded piece at a time."""
     for at in range(0, len(data), PIECE):
@@ -66,7 +76,7 @@ def trigram_counts(docs: DataFrame, text: str = "text", label: str = "lang") ->
             names = batch.column(1).cast(pa.string()).dictionary_encode()
             codes = names.indices.to_numpy(zero_copy_only=False)
             sums = np.zeros((len(names.dictionary), BUCKETS), np.int64)
-            for bucket, useful, doc in _pieces(*buffer_of(batch.column(0))):
+            for bucket, useful, doc in _pieces(*_apart(*buffer_of(batch.column(0)))):
                 at = codes[doc[useful]] * BUCKETS + bucket[useful]
                 sums += np.bincount(at, minlength=sums.size).reshape(sums.shape)
             for name, row in zip(names.dictionary.to_pylist(), sums, strict=True):
@@ -119,17 +129,17 @@ def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang")
     counts = trigram_counts(docs, text, label).toPandas()
     languages = sorted(counts["label"].unique())
     if not languages:
-        return LanguageModel([], np.ones((0, 1)), np.zeros((BUCKETS, 1), np.float32), np.ones(1), np.ones(1))
+        return LanguageModel([], np.ones((0, 1)), np.zeros((BUCKETS, 1), np.int64), np.ones(1), np.ones(1))
     table = np.full((len(languages), BUCKETS), 0.5)
     where = {name: i for i, name in enumerate(languages)}
     table[counts["label"].map(where).to_numpy(np.int64), counts["bucket"].to_numpy(np.int64)] += counts["n"].to_numpy()
     shares = table / table.sum(1, keepdims=True)
     code = codewords(len(languages))
-    weights = np.zeros((BUCKETS, code.shape[1]), np.float32)
+    weights = np.zeros((BUCKETS, code.shape[1]), np.int64)
     for j, bits in enumerate(code.T):
         if len(set(bits)) == 2:
-            weights[:, j] = np.log(shares[bits > 0].mean(0)) - np.log(shares[bits < 0].mean(0))
-    typical = shares @ weights  # each language's expected margin for each bit
+            weights[:, j] = np.rint((np.log(shares[bits > 0].mean(0)) - np.log(shares[bits < 0].mean(0))) / UNIT)
+    typical = shares @ weights * UNIT  # each language's expected margin for each bit
     scale = np.maximum(np.abs(typical).mean(0), 1e-6)
     right = (typical * code > 0).mean(0)
     return LanguageModel(languages, code, weights, np.maximum(right, 1e-3), scale)
@@ -150,14 +160,14 @@ def identify(
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
 
     def predict(texts: pa.Array) -> list:
-        data, offsets = buffer_of(texts)
+        data, offsets = _apart(*buffer_of(texts))
         n = len(texts)
         margins, seen, ascii_letters = np.zeros((n, model.code.shape[1])), np.zeros(n), np.zeros(n)
         for bucket, useful, doc in _pieces(data, offsets):
             bucket, doc = bucket[useful], doc[useful]
             if len(doc):
                 starts = np.flatnonzero(np.diff(doc, prepend=-1))
-                margins[doc[starts]] += np.add.reduceat(model.weights[bucket], starts, axis=0, dtype=np.float64)
+                margins[doc[starts]] += np.add.reduceat(model.weights[bucket], starts, axis=0) * UNIT
                 seen[doc[starts]] += np.diff(np.append(starts, len(doc)))
         letter = seen > 0
         for i in np.flatnonzero(letter):  # decided by the first characters, unless a text has symbols only

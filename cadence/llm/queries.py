@@ -11,10 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontamination, hash_forest, language_id, license_scan, secret_scan, sharding, similar_documents, token_counts, toxicity
+from cadence.llm import decontamination, domain_mixing, hash_forest, language_id, license_scan, secret_scan, sharding, similar_documents, token_counts, toxicity
 from cadence.llm.joins import broadcast_if_small, held_out
 
 
+#: Shares of all tokens that a corpus is to have from each domain.
+DOMAIN_TARGETS = {"ordinary": 0.93, "poor": 0.05, "toxic": 0.02}
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -85,3 +89,16 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
     return dealt.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def labelled_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Labelled documents with their domain: toxic, poor or ordinary."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "ordinary")
+    return docs.select("doc_id", "text").join(broadcast_if_small(labels.select("doc_id", domain.alias("domain"))), "doc_id")
+
+
+def domain_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the domains have their target shares."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return domain_mixing.mix_domains(docs, labelled_domains(spark, docs, folder), DOMAIN_TARGETS).select("doc_id", "rate", "copies")

@@ -2,8 +2,8 @@
 
 The vocabulary's splitting rule never puts a character that is not white
 space and a following space or line break into one token, whatever stands
-around them. Such places are stable boundaries: the tokens on either side
-don't depend on the other side.
+around them; nor a letter and a digit. Such places are stable boundaries: the
+tokens on either side don't depend on the other side.
 
 - Ordinary texts are cut at all stable boundaries, and the count of each
   distinct piece is kept, since the same words come again and again.
@@ -33,7 +33,7 @@ CHUNK, OVERLAP = 32_768, 256
 KNOWN_PIECES = 500_000
 
 _PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-_STABLE = re.compile(r"(?<=\S)[ \n]")
+_STABLE = re.compile(r"(?<=\S)[ \n]|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 
 Starts = Callable[[str], list[int]]
 
@@ -54,8 +54,8 @@ def spliced_count(text: str, token_starts: Starts, chunk: int = CHUNK, overlap:
             both = set(left).intersection(right)
             cut = next((m.start() for m in _STABLE.finditer(text, start + 1, end) if m.start() > done and m.start() in both), None)
             width *= 2
-        if cut is None:  # no boundary in the whole chunk: encode it together with what follows
-            end = min(end + chunk, len(text))
+        if cut is None:  # no boundary in the whole chunk: encode it with as much again, so that the work stays in proportion
+            end = min(end + max(chunk, end - begin), len(text))
             left = [begin + x for x in token_starts(text[begin:end])]
             continue
         total += sum(done <= x < cut for x in left)

@@ -238,7 +238,7 @@ def test_mixing_reaches_its_targets(spark):
         assert share == pytest.approx(targets[domain], abs=1e-3)
 
 
-def test_rates_reach_small_shares_with_soft_memberships(spark):
+def test_rates_reach_shares_that_cost_few_documents(spark):
     rng, rows = np.random.default_rng(3), []
     for own, n in enumerate((1600, 1800, 450)):
         for sure in rng.beta(9, 1, n):
@@ -250,7 +250,10 @@ def test_rates_reach_small_shares_with_soft_memberships(spark):
     def shares(rate):
         return np.array(members.agg(*[F.sum(F.col("n_tokens") * rate * F.col("posterior")[i]) for i in range(3)]).first()) / (100 * len(rows))
 
-    assert np.abs(shares(domain_mixing.fit_rates(members, domains, targets)) - [0.97, 0.02, 0.01]).max() < 2e-4
+    with pytest.warns(UserWarning, match="poor.*toxic"):  # most documents would have to go for these shares
+        rate = domain_mixing.fit_rates(members, domains, targets)
+    assert members.limit(1600).where(rate > 0).count() > 0.9 * 1600  # those of the wanted domain stay
+    assert np.abs(shares(domain_mixing.fit_rates(members, domains, {"ordinary": 0.86, "poor": 0.08, "toxic": 0.06})) - [0.86, 0.08, 0.06]).max() < 2e-4
     members = members.where("posterior[0] < 0.9 and posterior[2] > 0.05")  # every row has some of the domain that is to get none
     with pytest.warns(UserWarning, match="toxic"):
         domain_mixing.fit_rates(members, domains, {"ordinary": 1.0})
