@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, domain_mixing, language_id, secret_scan, similar_documents
 from cadence.llm.joins import broadcast_if_small
+from cadence.llm.queries import DOMAIN_TARGETS, labelled_domains
 from cadence.session import fresh_path
 
-#: Shares of all tokens that the corpus is to have from each domain.
-TARGETS = {"ordinary": 0.98, "poor": 0.015, "toxic": 0.005}
-
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; texts without letters, or that fit no language best, go."""
@@ -47,16 +45,9 @@ def redacted(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
-def labelled_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Labelled documents with their domain: toxic, poor or ordinary."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "ordinary")
-    return docs.select("doc_id", "text").join(broadcast_if_small(labels.select("doc_id", domain.alias("domain"))), "doc_id")
-
-
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with ``rate`` and ``copies``, mixed to the target shares; those to be used no time go."""
-    return domain_mixing.mix_domains(docs, labelled_domains(spark, docs, folder), TARGETS).where("copies > 0")
+    return domain_mixing.mix_domains(docs, labelled_domains(spark, docs, folder), DOMAIN_TARGETS).where("copies > 0")
 
 
 STAGES = [
@@ -75,9 +66,3 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
         stage(spark, docs, folder).write.parquet(f"{work}/{name}")
         docs = spark.read.parquet(f"{work}/{name}")
     return docs
-
-
-def domain_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """The mixing rate and number of copies of every document of ``folder``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return domain_mixing.mix_domains(docs, labelled_domains(spark, docs, folder), TARGETS).select("doc_id", "rate", "copies")
