@@ -41,7 +41,8 @@ def _report(base: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
 def incident_quality_report_of(raw: DataFrame) -> DataFrame:
     ts = P.report_time("date")
     beat = F.col("beat")
-    distinct_rows = raw.distinct().select(F.count(F.lit(1))).scalar()
+    # Rows equal in id and time of delivery are copies, so only these two columns are shuffled.
+    distinct_rows = raw.select("id", "updated_on").distinct().select(F.count(F.lit(1))).scalar()
     distinct_ids = raw.select("id").distinct().select(F.count(F.lit(1))).scalar()
     checks = [
         ("date_unparsable", F.count_if(ts.isNull())),
@@ -68,7 +69,8 @@ def bar_quality_report_of(raw: DataFrame) -> DataFrame:
     for c in FEATURE_COLUMNS:
         cond = F.col(c).isNull() | F.isnan(c)
         feature_missing = cond if feature_missing is None else feature_missing | cond
-    distinct_rows = raw.distinct().select(F.count(F.lit(1))).scalar()
+    # Rows equal in trade and bar number are copies.
+    distinct_rows = raw.select("trade_id", "bar_num").distinct().select(F.count(F.lit(1))).scalar()
     per_trade = (
         raw.where(F.col("bar_num").isNotNull())
         .groupBy("trade_id")

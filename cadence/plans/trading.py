@@ -200,6 +200,7 @@ def trade_sequence_gaps_of(raw: DataFrame, chunk: int = GAP_CHUNK) -> DataFrame:
     chunks = tops.select(
         "trade_id", "top", F.explode(F.sequence(F.lit(0), ((F.col("top") - 1) / chunk).cast("int"))).alias("c")
     )
+    chunks = chunks.repartition("trade_id", "c")
     lo = F.col("c") * chunk + 1
     hi = F.least(F.col("top"), (F.col("c") + 1) * chunk)
     candidates = chunks.select("trade_id", F.explode(F.sequence(lo, hi)).alias("bar_num"))

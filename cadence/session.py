@@ -2,8 +2,8 @@
 
 Jobs that cut lineage, keep streaming progress or write outputs need a
 folder every executor can reach. The cluster names it in the session
-setting ``spark.checkpoint.dir``; this module reads it from the session and
-never falls back to a machine-local folder.
+setting ``spark.checkpoint.dir``; this module reads it from the session. On a
+cluster it never falls back to a machine-local folder.
 """
 
 from __future__ import annotations
