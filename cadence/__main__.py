@@ -22,7 +22,7 @@ from cadence.streaming import incidents as stream_incidents
 
 MODULES = [incidents, incident_tables, forecasts, places, trading, profit_models, quality, batch, adjacency, stream_incidents, stream_bars]
 # Helpers with the same leading parameters that are not queries.
-HELPERS = {"current_rows", "follow_trades", "run_key", "run_counts", "delivery_stream", "incident_stream", "incident_batch_run_in", "trading_batch_run_in"}
+HELPERS = {"current_rows", "follow_trades", "run_key", "delivery_stream", "incident_stream", "incident_batch_run_in", "trading_batch_run_in"}
 
 
 def available() -> dict:
