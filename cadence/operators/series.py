@@ -20,10 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this many keys the series table is not broadcast for pairing.
-BROADCAST_PAIR_KEYS = 20_000
-# Keys per hash bucket when pairs are formed by a bucket-pair join.
-PAIR_BUCKET_KEYS = 2_048
+from cadence.session import checkpointed
+
+# Keys per hash bucket; a task pairs the keys of two buckets at a time.
+PAIR_BUCKET_KEYS = 256
 
 
 def count_series(
@@ -72,17 +72,14 @@ def _dot(a: str, b: str) -> Column:
     )
 
 
-def _side_cols(key: str, tag: str) -> list[Column]:
-    return [
+def _side(m: DataFrame, key: str, tag: str, *more: Column) -> DataFrame:
+    return m.select(
+        *more,
         F.col(key).alias(f"{tag}_key"),
         F.col("counts").alias(f"{tag}_counts"),
         F.col("sx").alias(f"{tag}_sx"),
         F.col("dx").alias(f"{tag}_dx"),
-    ]
-
-
-def _side(m: DataFrame, key: str, tag: str) -> DataFrame:
-    return m.select(*_side_cols(key, tag))
+    )
 
 
 def _pair_r(pairs: DataFrame, digits: int | None) -> DataFrame:
@@ -95,48 +92,24 @@ def _pair_r(pairs: DataFrame, digits: int | None) -> DataFrame:
 
 
 def all_pair_correlations(
-    series: DataFrame, key: str, digits: int | None = 6, counts: str = "counts"
+    series: DataFrame, key: str, digits: int | None = 6, counts: str = "counts", bucket_keys: int = PAIR_BUCKET_KEYS
 ) -> DataFrame:
     """Correlation of every unordered pair of distinct keys, ``key_a < key_b``.
 
     The output has K(K-1)/2 rows by definition, so the work is the output.
-    The series table is counted first (it is persisted, so the count does
-    not rescan the source). Up to ``BROADCAST_PAIR_KEYS`` keys it is
-    broadcast and paired by a nested-loop join on ``a < b``, spread over the
-    tasks of the other side. Beyond that, keys are hashed into buckets of
-    about ``PAIR_BUCKET_KEYS`` and each bucket pair becomes one equi-join
-    group, so no task ever holds more than two buckets.
+    The keys are hashed into buckets of about ``bucket_keys``. Each pair of
+    buckets is one group of an equi-join, so the pairs spread over the tasks and
+    a group never holds more than two buckets. A ranking of the result keeps
+    only its top rows in each task.
     """
     m = with_moments(series.select(key, F.col(counts).alias("counts")))
-    m = m.persist()
-    k = m.count()
-    if k <= BROADCAST_PAIR_KEYS:
-        a = _side(m, key, "a")
-        b = _side(m, key, "b")
-        pairs = a.join(F.broadcast(b), F.col("a_key") < F.col("b_key"), "inner")
-        return _pair_r(pairs, digits)
-    nb = max(1, math.ceil(k / PAIR_BUCKET_KEYS))
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(nb)).cast("int")
-    mb = m.withColumn("bucket", bucket)
-    left = mb.withColumn(
-        "pair_hi", F.explode(F.sequence(F.col("bucket"), F.lit(nb - 1)))
-    ).withColumn("pair_lo", F.col("bucket"))
-    right = mb.withColumn("pair_lo", F.explode(F.sequence(F.lit(0), F.col("bucket")))).withColumn(
-        "pair_hi", F.col("bucket")
-    )
-    a = left.select("pair_lo", "pair_hi", *_side_cols(key, "a"))
-    b = right.select("pair_lo", "pair_hi", *_side_cols(key, "b"))
-    joined = a.join(b, ["pair_lo", "pair_hi"]).where(F.col("a_key") != F.col("b_key"))
-    # Orient every pair as a < b; within one bucket both orders occur, keep one.
-    same = F.col("pair_lo") == F.col("pair_hi")
-    joined = joined.where(~same | (F.col("a_key") < F.col("b_key")))
-    swap = F.col("a_key") > F.col("b_key")
-    cols = ["key", "counts", "sx", "dx"]
-    oriented = joined.select(
-        *[F.when(swap, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"a_{c}") for c in cols],
-        *[F.when(swap, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"b_{c}") for c in cols],
-    )
-    return _pair_r(oriented, digits)
+    m = checkpointed(series.sparkSession, m)
+    buckets = max(1, math.ceil(m.count() / bucket_keys))
+    own, every = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"), F.sequence(F.lit(0), F.lit(buckets - 1))
+    # A key meets the keys of every bucket: as the first of a pair in (own, other), as the second in (other, own).
+    a = _side(m.withColumn("other", F.explode(every)), key, "a", own.alias("bucket_a"), F.col("other").alias("bucket_b"))
+    b = _side(m.withColumn("other", F.explode(every)), key, "b", F.col("other").alias("bucket_a"), own.alias("bucket_b"))
+    return _pair_r(a.join(b, ["bucket_a", "bucket_b"]).where(F.col("a_key") < F.col("b_key")), digits)
 
 
 def edge_correlations(
@@ -148,7 +121,7 @@ def edge_correlations(
     series, never to all pairs.
     """
     # One row per key, used on both ends of every edge: computed once.
-    m = with_moments(series.select(key, "counts")).persist()
+    m = checkpointed(series.sparkSession, with_moments(series.select(key, "counts")))
     a = _side(m, key, "a")
     b = _side(m, key, "b")
     pairs = (

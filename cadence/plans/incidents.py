@@ -17,6 +17,7 @@ from cadence.operators import counting as C
 from cadence.operators import lags as L
 from cadence.operators import series as S
 from cadence.operators.components import connected_components
+from cadence.session import checkpointed
 from cadence.sources.adjacency import normalize_edges
 from cadence.sources.incidents import incident_view, latest_versions
 from cadence.sources.tables import read_beat_adjacency, read_incident_reports
@@ -261,7 +262,7 @@ def correlated_beat_regions_of(
     raw: DataFrame, edges: DataFrame, years=SERIES_YEARS, threshold: float = REGION_LINK_R
 ) -> DataFrame:
     """Connected groups of neighbouring beats linked by r >= threshold."""
-    series = beat_series_of(raw, years).persist()
+    series = checkpointed(raw.sparkSession, beat_series_of(raw, years))
     links = series_neighbor_correlations(series, edges).where(F.col("r") >= threshold)
     comps = connected_components(
         series.select(F.col("beat").alias("node")),

@@ -34,15 +34,20 @@ def feature_values(names: list[str] = FEATURE_COLUMNS) -> list:
 
 
 def type_bars(raw: DataFrame, size: int = 10) -> DataFrame:
-    """Distinct bars with parsed time, date, period, numeric profit and numeric features."""
-    b = distinct_bars(raw)
+    """Distinct bars with parsed time, date, period, numeric profit and numeric features.
+
+    The rows are wide, so they are shuffled once, by trade and period: copies
+    of a bar meet there, and so does the history that is later joined to each period.
+    """
+    placed = raw.withColumn("period", period_of("bar_num", size)).repartition("trade_id", "period")
+    b = placed.dropDuplicates(["trade_id", "period", "bar_num"])
     ts = P.bar_time("time_stamp")
     return b.select(
         "trade_id",
         "bar_num",
         ts.alias("ts"),
         F.to_date(ts).alias("date"),
-        period_of("bar_num", size).alias("period"),
+        "period",
         P.decimal_text("profit").alias("profit"),
         "direction",
         *feature_values(),

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from cadence.operators import series as S
 from cadence.operators.components import connected_components
 from cadence.sources.adjacency import normalize_edges
@@ -29,15 +31,17 @@ def test_known_correlations_and_constant_series(spark):
     assert all(got[p] is None for p in got if "K" in p)
 
 
-def test_bucket_pairing_equals_broadcast_pairing(spark, monkeypatch):
+def test_pairs_over_many_buckets_equal_numpy(spark):
     rnd = random.Random(3)
     cases = {f"{i:04d}": [rnd.randint(0, 9) for _ in range(5)] for i in range(60)}
-    small = _pairs(S.all_pair_correlations(_series(spark, cases), "beat"))
-    monkeypatch.setattr(S, "BROADCAST_PAIR_KEYS", 0)
-    monkeypatch.setattr(S, "PAIR_BUCKET_KEYS", 7)
-    bucketed = _pairs(S.all_pair_correlations(_series(spark, cases), "beat"))
-    assert len(small) == 60 * 59 // 2
-    assert bucketed == small
+    r = np.corrcoef(list(cases.values()))
+    want = {(a, b): r[int(a), int(b)] for a in cases for b in cases if a < b}
+    for bucket_keys in (7, 1000):
+        df = S.all_pair_correlations(_series(spark, cases), "beat", bucket_keys=bucket_keys)
+        assert df.count() == len(want)
+        got = _pairs(df)
+        assert got.keys() == want.keys()
+        assert all(abs(got[p] - want[p]) <= 1e-6 for p in want)
 
 
 def test_count_series_zero_fills(spark):
