@@ -15,12 +15,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cadence.plans import batch, forecasts, incident_tables, incidents, places, profit_models, quality, trading
+from cadence.plans import arrest_models, batch, feature_stability, forecasts, incident_tables, incidents, places, profit_models, quality, reporting_delay, trading
 from cadence.sources import adjacency
 from cadence.streaming import bars as stream_bars
 from cadence.streaming import incidents as stream_incidents
 
-MODULES = [incidents, incident_tables, forecasts, places, trading, profit_models, quality, batch, adjacency, stream_incidents, stream_bars]
+MODULES = [
+    incidents, incident_tables, forecasts, places, arrest_models, reporting_delay, trading, profit_models, feature_stability, quality,
+    batch, adjacency, stream_incidents, stream_bars,
+]
 # Helpers with the same leading parameters that are not queries.
 HELPERS = {"current_rows", "follow_trades", "run_key", "delivery_stream", "incident_stream", "incident_batch_run_in", "trading_batch_run_in"}
 
