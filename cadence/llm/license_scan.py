@@ -69,7 +69,7 @@ def license_spans(docs: DataFrame, text: str, keys: list[str], phrases: list[tup
         .withColumn("group", F.sum("group").over(by_place))
         .groupBy(*keys, "template", "label", "exact", "runs", "group")
         .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
-        .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
+        .withColumn("coverage", F.when(F.col("template").isNotNull(), F.least(F.lit(1.0), F.col("votes") / F.col("runs"))))
     )
     found = F.when(F.col("exact"), F.col("votes") == F.col("runs")).otherwise(F.col("coverage") >= COVERAGE)
     return merged.select(*keys, *[F.when(found, F.col(c)).alias(c) for c in ("label", "exact", "start", "end", "coverage")])
