@@ -172,6 +172,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
     Rows stay as they are; a column named ``toxicity`` is replaced.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c != "toxicity"]
-    rated = docs.withColumn("_ratio", F.lit(0.0)) if model.weights is None else _with_mean_ratio(docs, text, model.weights)
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))  # so that no column's name can clash
+    rated = rows.withColumn("_ratio", F.lit(0.0)) if model.weights is None else _with_mean_ratio(rows, "text", model.weights)
     above = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), model.slope * (F.col("_ratio") - model.threshold)))
-    return rated.select(*kept, (1 / (1 + F.exp(-above))).alias("toxicity"))
+    return rated.select("row.*", (1 / (1 + F.exp(-above))).alias("toxicity"))
