@@ -19,21 +19,27 @@ comparing all sets (pigeonhole over a partitioned universe).
   those that hold only a passage shared by many documents: the pair still
   meets in the least popular segment that it shares.
 
-Sets that meet in the index form clusters. Within a cluster, intersections
-are counted exactly, block by block as matrix products. No list of all pairs
-is ever made, and no partner is left out.
+In large tables many unlike sets meet in the index by chance. So the sets of
+an entry are first compared by their parities: the hash space is cut into
+cells, and a bit for each says whether the set has an odd number of elements
+there. Each element that two sets don't share changes one bit at most, so sets
+with too many differing bits can't be alike.
+
+The remaining links form clusters. Within a cluster, intersections are
+counted exactly, block by block as matrix products. No list of all pairs is
+ever made, and no partner is left out.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
@@ -46,6 +52,8 @@ from cadence.session import checkpointed, fresh_path
 SPARE = 4
 #: Sets compared at once; a larger cluster is cut into blocks of this size.
 BLOCK = 256
+#: Sets whose parities are compared at once.
+PARITY_BLOCK = 1024
 #: Index entries sorted in one task.
 ENTRIES = 1_000_000
 
@@ -136,19 +144,30 @@ def _digest(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
+def _name(digest: bytes | None) -> int | None:
+    """A number that equal sets share."""
+    return None if digest is None else int.from_bytes(digest[:8], "little", signed=True)
+
+
+def parities(shingles: np.ndarray) -> bytes:
+    """A bit for each cell of the hash space: whether it has an odd number of the set's elements."""
+    cells = max(256, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
 def _index_entries(docs: DataFrame, k: int, percent: int, parts: int) -> DataFrame:
-    """Index entries of all documents, packed: a row for each part and batch, with ids and entries side by side."""
+    """Index entries of all sets, packed: a row for each part and batch, with the sets' names and entries side by side."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 1, 32 * PIECE):
-            order = np.argsort(batch.column(0).to_numpy(), kind="stable")
-            ids, seen, keys, owners = batch.column(0).to_numpy()[order], set(), [], []
-            for key, shingles in zip(ids, _sets(batch.column(1).take(pa.array(order)), k), strict=True):
-                same = _digest(shingles)
-                if same is not None and same not in seen:  # a batch's equal sets are indexed once, under the least id
-                    seen.add(same)
+            seen, keys, owners = set(), [], []
+            for shingles in _sets(batch.column(1), k):
+                name = _name(_digest(shingles))
+                if name is not None and name not in seen:  # a batch's equal sets are indexed once
+                    seen.add(name)
                     keys.append(segment_keys(shingles, percent))
-                    owners.append(np.full(len(keys[-1]), key, np.int64))
+                    owners.append(np.full(len(keys[-1]), name, np.int64))
             if not sum(map(len, keys)):
                 continue
             key, owner = np.concatenate(keys), np.concatenate(owners)
@@ -178,29 +197,78 @@ def _shared_entries(table: pa.Table) -> pa.Table:
     owner = np.repeat(owner, runs)
     order = np.argsort(key, kind="stable")
     key, owner = key[order], owner[order]
-    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-    sizes = np.diff(np.append(starts, len(key)))
+    again = key[1:] == key[:-1]
+    met = np.append(again, False) | np.insert(again, 0, False) if len(key) else np.zeros(0, bool)
+    key, owner = key[met], owner[met]
+    order = np.lexsort((owner, key))  # copies of a set in other batches have the same entries and name
+    key, owner = key[order], owner[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+    key, owner = key[new], owner[new]
+    _, sizes = np.unique(key, return_counts=True)
     each = np.repeat(sizes, sizes)
     keep = each > 1
-    return pa.table({"id": owner[keep], "key": key[keep].view(np.int64), "n": each[keep]})
+    return pa.table({"name": owner[keep], "key": key[keep].view(np.int64), "n": each[keep]})
+
+
+def _dealt(rows: DataFrame, group: str, block: int, packs: int) -> GroupedData:
+    """``rows`` with a column ``cluster``, grouped so that any two of a group (of ``n`` rows) meet in a task.
+
+    Small groups share tasks. A group of more than ``block`` rows is cut into blocks, and each pair of blocks is a task.
+    """
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    other = F.explode(F.when(F.col("n") > block, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.lit(0))))
+    paired = (
+        rows.withColumn("cluster", F.col(group))
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        .select("*", other.alias("other"))
+        .withColumn("halves", F.when(F.col("n") <= block, 0).when(F.col("block") == F.col("other"), 1).otherwise(2))
+        .withColumn("task", F.when(F.col("halves") == 0, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(F.col("cluster")))
+    )
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    return paired.groupBy("task", F.least("halves", F.lit(1)).alias("large"), low, high)
+
 
+def _clusters(docs: DataFrame, classes: DataFrame, k: int, percent: int, parts: int) -> DataFrame:
+    """``(id, cluster)`` of the sets that may be alike, directly or through others.
 
-def _clusters(docs: DataFrame, k: int, percent: int, parts: int) -> DataFrame:
-    """``(id, cluster)`` of the documents that share an index entry, directly or through others."""
+    ``classes`` has a row for each distinct set of ``docs``: ``name``, ``id``, ``size`` and ``parities``.
+    """
     spark = docs.sparkSession
-    shared = _index_entries(docs, k, percent, parts).groupBy("part").applyInArrow(_shared_entries, "id long, key long, n long")
-    popular = Window.partitionBy("id", F.col("key").bitwiseAND(0xFE)).orderBy(F.col("key").bitwiseAND(1), F.desc("n"), "key")
+    shared = _index_entries(docs, k, percent, parts).groupBy("part").applyInArrow(_shared_entries, "name long, key long, n long")
+    popular = Window.partitionBy("name", F.col("key").bitwiseAND(0xFE)).orderBy(F.col("key").bitwiseAND(1), F.desc("n"), "key")
     kept = shared.withColumn("rank", F.row_number().over(popular)).where((F.col("rank") > SPARE) | (F.col("key").bitwiseAND(1) == 1))
     path = fresh_path(spark, "shared-entries")  # as Parquet, which packs the many rows better than a checkpoint
-    kept.select("id", "key").write.parquet(path)
+    kept.select("name", "key").write.parquet(path)
     kept = spark.read.parquet(path)
-    first = kept.groupBy("key").agg(F.min("id").alias("src"), F.count("*").alias("n")).where("n > 1")
-    edges = kept.join(first, "key").select("src", F.col("id").alias("dst")).distinct()
+    # Alike sets share many entries; of those with the same sets, one is enough.
+    met = kept.groupBy("key").agg(F.count("*").alias("n"), F.min("name").alias("least"), F.bit_xor(F.xxhash64("name")).alias("names")).where("n > 1")
+    met = met.groupBy("n", "least", "names").agg(F.min("key").alias("key")).select("key", "n")
+    met = checkpointed(spark, kept.join(met, "key"))
+    rows = met.join(classes.select("name", "id", "size", F.col("parities").alias("value")), "name")
+    found = _dealt(rows, "key", PARITY_BLOCK, max(1, met.count() // (8 * PARITY_BLOCK))).applyInArrow(
+        _compare(lambda values, sizes: may_be_alike(values, sizes, percent)), FOUND
+    )
+    edges = found.where("id != root").select(F.col("root").alias("src"), F.col("id").alias("dst")).distinct()
     return link_components(edges).withColumnRenamed("component", "cluster")
 
 
-def links_of(sets: list[np.ndarray], percent: int, across: np.ndarray | None = None) -> np.ndarray:
-    """Which of the given sets are alike, as a square matrix; ``across`` (sides 0 and 1) leaves out pairs on one side."""
+def may_be_alike(values: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets differ in few enough parities to be alike, as a square matrix."""
+    width = min(map(len, values))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(v, np.uint8).reshape(-1, width), axis=0) for v in values])
+    differing = np.zeros((len(values), len(values)), np.float32)
+    for at in range(0, width, 256):
+        part = np.unpackbits(bits[:, at : at + 256], axis=1).astype(np.float32)
+        ones = part.sum(1)
+        differing += ones[:, None] + ones - 2 * (part @ part.T)
+    alike = (100 + percent) * differing <= (100 - percent) * (sizes[:, None] + sizes)
+    np.fill_diagonal(alike, False)
+    return alike
+
+
+def links_of(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the given sets are alike, as a square matrix."""
     sizes = np.array([len(s) for s in sets])
     _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -218,23 +286,32 @@ def links_of(sets: list[np.ndarray], percent: int, across: np.ndarray | None = N
         both += part @ part.T
     alike = 100 * both >= percent * (sizes[:, None] + sizes - both)
     np.fill_diagonal(alike, False)
-    return alike if across is None else alike & (across[:, None] != across)
+    return alike
+
+
+#: Columns of compared sets.
+FOUND = "id long, root long, links long, split boolean"
 
 
-def _compare(percent: int):
-    """Compares the sets of each cluster in one group of rows: roots and numbers of links."""
+def _compare(links: Callable[[list[bytes], np.ndarray], np.ndarray]) -> Callable[[pa.Table], pa.Table]:
+    """Compares the sets of each cluster in one group of rows: roots and numbers of links.
+
+    ``links`` says which sets are linked, from their values and sizes.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         cluster, ids = table["cluster"].to_numpy(), table["id"].to_numpy()
         order = np.lexsort((ids, cluster))
         cluster, ids = cluster[order], ids[order]
-        copies, block, halves = (table[c].to_numpy()[order] for c in ("copies", "block", "halves"))
-        shingles = table["shingles"]
+        size, block, halves = (table[c].to_numpy()[order] for c in ("size", "block", "halves"))
+        copies = table["copies"].to_numpy()[order] if "copies" in table.column_names else np.ones(len(order), np.int64)
+        values = table["value"]
         out: dict[str, list] = {"id": [], "root": [], "links": [], "split": []}
         starts = np.flatnonzero(np.diff(cluster, prepend=cluster[0] - 1))
         for a, b in zip(starts, [*starts[1:], len(cluster)], strict=True):
-            sets = [np.frombuffer(shingles[int(i)].as_py(), np.uint64) for i in order[a:b]]
-            alike = links_of(sets, percent, block[a:b] if halves[a] == 2 else None)
+            alike = links([values[int(i)].as_py() for i in order[a:b]], size[a:b])
+            if halves[a] == 2:  # pairs within a block are compared elsewhere
+                alike &= block[a:b, None] != block[a:b]
             root = np.arange(b - a)
             while True:
                 least = np.minimum(root, np.where(alike, root, b - a).min(1))
@@ -270,36 +347,30 @@ def similar_document_classes(docs: DataFrame, k: int = 5, percent: int = 80, tex
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def measure(texts: pa.Array) -> list:
-        found = [(len(s), _digest(s)) for s in _sets(texts, k)]
-        return [[n for n, _ in found], [d for _, d in found]]
+        found = [(len(s), _digest(s), parities(s) if len(s) else None) for s in _sets(texts, k)]
+        return [[n for n, _, _ in found], [d for _, d, _ in found], [_name(d) for _, d, _ in found], [p for _, _, p in found]]
 
-    sets = checkpointed(spark, append_columns(docs, "text", [StructField("size", LongType()), StructField("same", BinaryType())], measure, ["id"]))
-    classes = sets.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    fields = [StructField("size", LongType()), StructField("same", BinaryType()), StructField("name", LongType()), StructField("parities", BinaryType())]
+    sets = checkpointed(spark, append_columns(docs, "text", fields, measure, ["id"]))
+    classes = sets.where("same is not null and id is not null").groupBy("same").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("size", "name", "parities")]
+    )
     classes = checkpointed(spark, classes)
 
     known = docs.where("id is not null")
     total = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    clusters = _clusters(known, k, percent, max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ENTRIES))
-    members = checkpointed(spark, clusters.join(classes.drop("same"), "id"))  # of equal sets, the one with the least id stands for all
+    clusters = _clusters(known, classes, k, percent, max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ENTRIES))
+    members = checkpointed(spark, clusters.join(classes.select("id", "size", "copies"), "id"))  # of equal sets, the one with the least id stands for all
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
     members = checkpointed(spark, members.join(sizes, "cluster"))
     packs = max(1, members.count() // BLOCK)
 
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     placed = append_columns(
-        known.join(broadcast_if_small(members), "id"), "text", [StructField("shingles", BinaryType())],
-        lambda texts: [[s.tobytes() for s in _sets(texts, k)]], ["id", "cluster", "copies", "n"],
-    ).dropDuplicates(["id"]).withColumn("block", own)
-    other = F.explode(F.when(F.col("n") > BLOCK, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.lit(0))))
-    paired = (
-        placed.select("*", other.alias("other"))
-        .withColumn("halves", F.when(F.col("n") <= BLOCK, 0).when(F.col("block") == F.col("other"), 1).otherwise(2))
-        .withColumn("task", F.when(F.col("halves") == 0, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(F.col("cluster")))
-    )
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    found = paired.groupBy("task", F.least("halves", F.lit(1)).alias("large"), low, high).applyInArrow(
-        _compare(percent), "id long, root long, links long, split boolean"
+        known.join(broadcast_if_small(members), "id"), "text", [StructField("value", BinaryType())],
+        lambda texts: [[s.tobytes() for s in _sets(texts, k)]], ["id", "cluster", "size", "copies", "n"],
+    ).dropDuplicates(["id"])
+    found = _dealt(placed, "cluster", BLOCK, packs).applyInArrow(
+        _compare(lambda values, _: links_of([np.frombuffer(v, np.uint64) for v in values], percent)), FOUND
     )
     found = checkpointed(spark, found)
 

@@ -57,6 +57,19 @@ def test_similar_documents_equal_brute_force(near_copies, k, percent):
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), least[row.doc_id])
 
 
+def test_unlike_documents_that_share_index_entries_form_no_cluster(spark, monkeypatch):
+    chance, clusters, found = random.Random(5), similar_documents._clusters, []
+    rows = [(i, " ".join(chance.sample("abcdefghijklmnopqrst", 6)), None, None) for i in range(2000)]
+    monkeypatch.setattr(similar_documents, "_clusters", lambda *given: found.append(clusters(*given)) or found[-1])
+    monkeypatch.setattr(similar_documents, "PARITY_BLOCK", 3, raising=False)
+    got = similar_documents.similar_document_classes(spark.createDataFrame(rows, DOCS), 1, 80)
+    same = {}
+    for i, text, *_ in rows:
+        same.setdefault(frozenset(text.split()), i)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: same[frozenset(text.split())] for i, text, *_ in rows}
+    assert found[0].count() < 600  # most sets differ from many others in one word, which isn't enough
+
+
 def test_large_clusters_are_compared_in_blocks(near_copies, monkeypatch):
     key = lambda r: (r.doc_id is None, r.doc_id, r.n_links)
     whole = sorted(similar_documents.similar_document_classes(near_copies).collect(), key=key)
