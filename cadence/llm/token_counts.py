@@ -5,8 +5,10 @@ space and a following space or line break into one token, whatever stands
 around them; nor a letter and a digit. Such places are stable boundaries: the
 tokens on either side don't depend on the other side.
 
-- Ordinary texts are cut at all stable boundaries, and the count of each
-  distinct piece is kept, since the same words come again and again.
+- Ordinary texts are cut at white space that is a stable boundary, and the
+  count of each distinct piece is kept, since the same words come again and
+  again. A new piece that is a plain word, perhaps with punctuation after it,
+  needs no splitting: its word goes straight to the vocabulary's merge rules.
 - Huge texts are encoded in overlapping chunks with offsets. Neighbouring
   chunks are spliced at a stable boundary where both have a token start. If
   the overlap has none, it is widened until there is one or the chunks are
@@ -15,6 +17,7 @@ tokens on either side don't depend on the other side.
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 from collections.abc import Callable
@@ -31,10 +34,22 @@ HUGE = 65_536
 CHUNK, OVERLAP = 32_768, 256
 #: Distinct pieces whose counts a worker keeps at once.
 KNOWN_PIECES = 500_000
+#: Characters of the longest piece whose count is kept.
+KNOWN_LENGTH = 100
 
 _PIECE = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 _STABLE = re.compile(r"(?<=\S)[ \n]|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 
+# Letters of the Latin, Greek, Cyrillic, Hebrew, Arabic, Chinese and Korean scripts.
+_LETTERS = r"A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ\u05D0-\u05EA\u0621-\u063A\u0640-\u064A\u4E00-\u9FA5\uAC00-\uD7A3"
+# A word, then ASCII and general punctuation. Between a letter and such a mark tokens always part.
+_WORD = re.compile(rf"(\n?)( ?[{_LETTERS}]+)([!-/:-@\[-`{{-~‐-‧]*)")
+
+# The character that stands for each byte in a byte-level vocabulary: itself if it is printable, else the next free one from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_CHARACTERS = "".join(chr(b if b in _PRINTABLE else 256 + _OTHERS.index(b)) for b in range(256))
+
 Starts = Callable[[str], list[int]]
 
 
@@ -63,11 +78,33 @@ def spliced_count(text: str, token_starts: Starts, chunk: int = CHUNK, overlap:
     return total + sum(x >= done for x in left)
 
 
+class _PieceCounts(dict):
+    """The number of tokens of each piece of text, counted when it is first looked up."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def __missing__(self, piece: str) -> int:
+        word = _WORD.fullmatch(piece)
+        if word is None or any(s in piece for s in self.special):
+            n = len(self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0])
+        elif word[2] == piece:
+            n = len(self.merge(codecs.charmap_decode(piece.encode(), "strict", _BYTE_CHARACTERS)[0]))
+        else:
+            n = sum(self[part] for part in word.groups() if part)
+        if len(piece) <= KNOWN_LENGTH:
+            self[piece] = n
+        return n
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    tokenizer = Tokenizer.from_str(definition)
+    return tokenizer, _PieceCounts(tokenizer)
 
 
 def _counts(texts: pa.Array, definition: str) -> list[int]:
@@ -82,14 +119,9 @@ def _counts(texts: pa.Array, definition: str) -> list[int]:
         if len(text) >= HUGE:
             counts.append(spliced_count(text, starts))
             continue
-        pieces = _PIECE.findall(text)
-        new = [*{p for p in pieces if p not in known}]
-        if new:
-            if len(known) + len(new) > KNOWN_PIECES:
-                known.clear()
-                new = [*set(pieces)]
-            known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        counts.append(sum(map(known.__getitem__, pieces)))
+        if len(known) > KNOWN_PIECES:
+            known.clear()
+        counts.append(sum(map(known.__getitem__, _PIECE.findall(text))))
     return counts
 
 

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,41 @@ def test_tokens_of_long_texts_without_spaces(spark):
     assert {r.text: r.n_tokens for r in got.collect()} == {t: len(library.encode(t, add_special_tokens=False).ids) for t in texts}
 
 
+def test_rare_words_go_straight_to_the_merge_rules(monkeypatch):
+    import tokenizers
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    library, encoded = tokenizers.Tokenizer.from_str(definition), []
+
+    class Recorder:
+        from_str = staticmethod(lambda _: Recorder())
+        __getattr__ = lambda self, name: getattr(library, name)
+
+        def encode(self, text, **options):
+            encoded.append(text)
+            return library.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorder)
+    rng = random.Random(4)
+    scripts = [range(0x41, 0x5B), range(0x61, 0x7B), range(0xC0, 0x250), range(0x391, 0x3CF), range(0x400, 0x482)]
+    scripts += [range(0x5D0, 0x5EB), range(0x621, 0x63B), range(0x640, 0x64B), range(0x4E00, 0x9FA6), range(0xAC00, 0xD7A4)]
+    letters = [chr(c) for script in scripts for c in script if chr(c).isalpha()]
+    words = ["".join(rng.choices(letters if i % 2 else letters[:52], k=rng.randint(1, 12))) for i in range(20_000)]
+    texts = ["".join(w + rng.choice([" ", " ", " ", ", ", ".\n", "...\n ", "’ ", "' "]) for w in words[i : i + 100]) for i in range(0, len(words), 100)]
+    texts += [*letters, *[f"a{c}" for c in letters], "<|endoftext|>", "a<|endoftext|>b c<|endoftext|>", "it's 'tis we'll' x_y"]
+    token_counts._tokenizer.cache_clear()
+    try:
+        assert token_counts._counts(pa.array(texts), definition) == [len(library.encode(t, add_special_tokens=False)) for t in texts]
+    finally:
+        token_counts._tokenizer.cache_clear()
+    assert sum(map(len, encoded)) < 0.01 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("n", [200_000, 1_600_000])
 def test_work_on_texts_without_boundaries_is_in_proportion(n):
     encoded = []
