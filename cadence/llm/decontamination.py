@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.joins import broadcast_if_small
 from cadence.llm.word_runs import run_hash, word_runs, words_of
-from cadence.session import checkpointed
+from cadence.session import gathered
 
 SHINGLE = 5
 CONTAINED = 0.8
@@ -48,11 +48,11 @@ def contained_items(
         shingles = _hashes(items.where(F.col("_k") == k), "_text", ["_item"], k).distinct()
         by_item = Window.partitionBy("_item")
         shingles = shingles.withColumn("_size", F.count("*").over(by_item)).withColumn("_rank", F.row_number().over(by_item.orderBy(F.xxhash64("hash"))))
-        shingles = checkpointed(spark, shingles)
+        shingles = gathered(spark, shingles)
         largest = F.pow(F.lit(2), F.floor(F.log2("_size")) + 1) - 1  # of the size group
         sketch = shingles.where(F.col("_rank") <= F.floor((1 - share) * largest + 1e-9) + 1)
         candidates = _hashes(docs, "_text", ["_doc"], k).join(broadcast_if_small(sketch.select("hash", "_item")), "hash")
-        candidates = checkpointed(spark, candidates.groupBy("_doc").agg(F.collect_set("_item").alias("_items")))
+        candidates = gathered(spark, candidates.groupBy("_doc").agg(F.collect_set("_item").alias("_items")))
         suspects = docs.join(broadcast_if_small(candidates), "_doc")
         shared = (
             _hashes(suspects, "_text", ["_doc", "_items"], k)

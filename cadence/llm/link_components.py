@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.session import checkpointed
+from cadence.session import gathered
 
 #: Links joined in one task.
 CHUNK = 1_000_000
@@ -39,15 +39,15 @@ def link_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` of every id in ``links`` (columns ``src`` and ``dst``); a component is named by its least id."""
     spark, steps = links.sparkSession, []
     while True:
-        links = checkpointed(spark, links.select("src", "dst"))
+        links = gathered(spark, links.select("src", "dst"))
         chunks = max(1, -(-links.count() // CHUNK))
         chunk = F.pmod(F.xxhash64(F.least("src", "dst"), F.lit(len(steps))), F.lit(chunks))
         found = links.groupBy(chunk.alias("chunk")).applyInArrow(_least_reachable, "id long, component long")
         if chunks == 1:
             steps.append(found)
             break
-        found = checkpointed(spark, found)
-        least = checkpointed(spark, found.groupBy("id").agg(F.min("component").alias("component")))
+        found = gathered(spark, found)
+        least = gathered(spark, found.groupBy("id").agg(F.min("component").alias("component")))
         steps.append(least)
         roots = found.select(F.col("component").alias("id")).distinct()
         met = found.withColumnRenamed("component", "src").join(least, "id").select("src", F.col("component").alias("dst"))
@@ -56,4 +56,4 @@ def link_components(links: DataFrame) -> DataFrame:
     for step in steps[1:]:
         further = step.select(F.col("id").alias("component"), F.col("component").alias("further"))
         result = result.join(further, "component", "left").select("id", F.coalesce("further", "component").alias("component"))
-    return checkpointed(spark, result)
+    return gathered(spark, result)

@@ -46,7 +46,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from cadence.llm.joins import broadcast_if_small
 from cadence.llm.link_components import link_components
 from cadence.llm.text_arrays import PIECE, WHITE_SPACE, append_columns, bounded, buffer_of, mix, shingle_hashes, word_hashes
-from cadence.session import checkpointed, fresh_path
+from cadence.session import checkpointed, fresh_path, gathered
 
 #: Popular segments that a long set may leave out.
 SPARE = 4
@@ -229,22 +229,25 @@ def _dealt(rows: DataFrame, group: str, block: int, packs: int) -> GroupedData:
     return paired.groupBy("task", F.least("halves", F.lit(1)).alias("large"), low, high)
 
 
-def _clusters(docs: DataFrame, classes: DataFrame, k: int, percent: int, parts: int) -> DataFrame:
+def _clusters(docs: DataFrame, classes: DataFrame, k: int, percent: int, total: int) -> DataFrame:
     """``(id, cluster)`` of the sets that may be alike, directly or through others.
 
     ``classes`` has a row for each distinct set of ``docs``: ``name``, ``id``, ``size`` and ``parities``.
+    ``total`` is the number of shingles of all documents.
     """
     spark = docs.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ENTRIES)
     shared = _index_entries(docs, k, percent, parts).groupBy("part").applyInArrow(_shared_entries, "name long, key long, n long")
     popular = Window.partitionBy("name", F.col("key").bitwiseAND(0xFE)).orderBy(F.col("key").bitwiseAND(1), F.desc("n"), "key")
     kept = shared.withColumn("rank", F.row_number().over(popular)).where((F.col("rank") > SPARE) | (F.col("key").bitwiseAND(1) == 1))
     path = fresh_path(spark, "shared-entries")  # as Parquet, which packs the many rows better than a checkpoint
-    kept.select("name", "key").write.parquet(path)
+    files = max(spark.sparkContext.defaultParallelism, total // ENTRIES)
+    kept.select("name", "key").coalesce(files).write.parquet(path)
     kept = spark.read.parquet(path)
     # Alike sets share many entries; of those with the same sets, one is enough.
     met = kept.groupBy("key").agg(F.count("*").alias("n"), F.min("name").alias("least"), F.bit_xor(F.xxhash64("name")).alias("names")).where("n > 1")
     met = met.groupBy("n", "least", "names").agg(F.min("key").alias("key")).select("key", "n")
-    met = checkpointed(spark, kept.join(met, "key"))
+    met = gathered(spark, kept.join(met, "key"))
     rows = met.join(classes.select("name", "id", "size", F.col("parities").alias("value")), "name")
     found = _dealt(rows, "key", PARITY_BLOCK, max(1, met.count() // (8 * PARITY_BLOCK))).applyInArrow(
         _compare(lambda values, sizes: may_be_alike(values, sizes, percent)), FOUND
@@ -355,14 +358,14 @@ def similar_document_classes(docs: DataFrame, k: int = 5, percent: int = 80, tex
     classes = sets.where("same is not null and id is not null").groupBy("same").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("size", "name", "parities")]
     )
-    classes = checkpointed(spark, classes)
+    classes = gathered(spark, classes)
 
     known = docs.where("id is not null")
     total = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    clusters = _clusters(known, classes, k, percent, max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // ENTRIES))
-    members = checkpointed(spark, clusters.join(classes.select("id", "size", "copies"), "id"))  # of equal sets, the one with the least id stands for all
+    clusters = _clusters(known, classes, k, percent, total)
+    members = gathered(spark, clusters.join(classes.select("id", "size", "copies"), "id"))  # of equal sets, the one with the least id stands for all
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
-    members = checkpointed(spark, members.join(sizes, "cluster"))
+    members = gathered(spark, members.join(sizes, "cluster"))
     packs = max(1, members.count() // BLOCK)
 
     placed = append_columns(
@@ -372,7 +375,7 @@ def similar_document_classes(docs: DataFrame, k: int = 5, percent: int = 80, tex
     found = _dealt(placed, "cluster", BLOCK, packs).applyInArrow(
         _compare(lambda values, _: links_of([np.frombuffer(v, np.uint64) for v in values], percent)), FOUND
     )
-    found = checkpointed(spark, found)
+    found = gathered(spark, found)
 
     roots = found.where("not split").select("id", F.col("root").alias("component"))
     across = found.where("split").select(F.col("id").alias("src"), F.col("root").alias("dst"))

@@ -5,6 +5,7 @@ import gzip
 import os
 import random
 import re
+from pathlib import Path
 from urllib.parse import quote
 
 import numpy as np
@@ -84,6 +85,15 @@ def test_components_over_several_chunks(spark, monkeypatch):
     assert got == {i: 0 if i <= 20 or i >= 100 else 21 for i in [*range(41), 100, 101]}
 
 
+def test_components_of_few_links_take_few_files(spark):
+    cores, root = spark.sparkContext.defaultParallelism, Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    written = lambda: len(list(root.glob("rdd-*/part-*")))
+    links = spark.range(100).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")).repartition(10 * cores)
+    before = written()
+    assert {r.component for r in link_components(links).collect()} == {0}
+    assert 0 < written() - before <= 2 * cores
+
+
 def test_secrets_are_found_in_nested_layers():
     secret = "password=hunter22x"
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()
